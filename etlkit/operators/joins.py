@@ -1,0 +1,28 @@
+"""Join helpers that broadcast only inputs of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows.  Stops reading after
+    max_rows + 1 rows, so the check stays cheap for large inputs."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Column | str | list[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a fact table with a dimension table.  The dimension is broadcast
+    when its row count is proven small; otherwise Spark plans a shuffle join."""
+    side = F.broadcast(dimension) if fits_broadcast(dimension, max_rows) else dimension
+    return facts.join(side, on, how)
