@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Runs of anything but ASCII letters, ASCII digits and underscore (Java's \W).
 NON_WORD_PATTERN = r"[^A-Za-z0-9_]+"
 
-# Leading or trailing white space (Java's \s: space, \t, \n, \x0B, \f, \r).
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# Leading or trailing ASCII white space: space, \t, \n, \x0B, \f, \r.
+EDGE_SPACE_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def space_tokens(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.operators import changes, records
+from etlkit.plans import sql_text as _s
 from etlkit.sinks.tables import save_table
 from etlkit.sinks.workspace import Workspace, open_workspace
 from etlkit.sources.files import read_parquet_table
@@ -51,3 +52,52 @@ def upsert_corrections_table(spark: SparkSession, data_dir: str, ws: Workspace |
     save_table(merged, ws.table("transactions_merged"), format="parquet")
     save_table(quarantined, ws.table("corrections_quarantine"), format="parquet")
     return spark.table(ws.table("transactions_merged"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
+
+_LATEST = """
+SELECT * FROM transactions WHERE transactionid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY received_at DESC, source_file DESC,
+        transactiondate DESC, retailerid DESC, description DESC, amount DESC, cityid DESC) = 1
+"""
+
+DEDUPE_TRANSACTIONS_SQL = _LATEST
+
+QUARANTINE_BAD_TRANSACTIONS_SQL = f"""
+SELECT transactionid, received_at, source_file, len(reasons) = 0 AS is_valid, reasons
+FROM (SELECT t.*,
+             list_filter([CASE WHEN transactionid IS NULL THEN 'null_id' END,
+                          CASE WHEN {_s.sale_day('transactiondate')} IS NULL THEN 'bad_date' END,
+                          CASE WHEN amount IS NULL THEN 'null_amount' END,
+                          CASE WHEN cityid IS NULL OR cityid NOT IN (SELECT cityid FROM cities)
+                               THEN 'unknown_city' END,
+                          CASE WHEN retailerid IS NULL OR {_s.strip_edges('retailerid')} = ''
+                               THEN 'null_retailer' END],
+                         lambda x: x IS NOT NULL) AS reasons
+      FROM transactions t) r
+"""
+
+UPSERT_CORRECTIONS_TABLE_SQL = f"""
+WITH base AS ({_LATEST}),
+valid AS (
+  SELECT DISTINCT *, lower({_s.strip_edges('op')}) AS o FROM corrections
+  WHERE lower({_s.strip_edges('op')}) IN ('upsert', 'delete')),
+last AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY changed_at DESC, change_id DESC) = 1),
+deleted AS (SELECT DISTINCT transactionid FROM valid WHERE o = 'delete'),
+merged AS (
+  SELECT b.* FROM base b WHERE b.transactionid NOT IN (SELECT transactionid FROM last)
+  UNION ALL
+  SELECT CASE WHEN d.transactionid IS NULL THEN b.transactiondate END,
+         l.transactionid,
+         CASE WHEN d.transactionid IS NULL THEN b.retailerid END,
+         l.description, l.amount, l.cityid,
+         CASE WHEN d.transactionid IS NULL THEN b.received_at END,
+         CASE WHEN d.transactionid IS NULL THEN b.source_file END
+  FROM last l LEFT JOIN base b ON b.transactionid = l.transactionid
+       LEFT JOIN deleted d ON d.transactionid = l.transactionid
+  WHERE l.o = 'upsert')
+SELECT * FROM merged
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from etlkit.functions.json import infer_json_schema, json_problem
 from etlkit.operators import nested
+from etlkit.plans import sql_text as _s
 from etlkit.sinks.tables import save_table
 from etlkit.sinks.workspace import Workspace, open_workspace
 from etlkit.sources.files import read_json_multiline, read_parquet_table
@@ -68,3 +69,64 @@ def malformed_json_quarantine(spark: SparkSession, data_dir: str, ws: Workspace
     save_table(docs.where(F.col("reason").isNull()).drop("reason"), ws.table("clean"), format="parquet")
     save_table(docs.where(F.col("reason").isNotNull()), ws.table("quarantine"), format="parquet")
     return spark.table(ws.table("quarantine")).select("doc_id", "body", "reason")
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
+
+EXPLODE_WITH_POSITION_SQL = """
+SELECT id, CAST(generate_subscripts(phones, 1) - 1 AS INTEGER) AS pos, unnest(phones) AS phone
+FROM contacts
+"""
+
+FLATTEN_CONTACTS_SQL = """
+SELECT address.city AS city, address.zip AS zip, p.phone,
+       CAST(q.i - 1 AS INTEGER) AS pos, phones[q.i] AS phone_number
+FROM contacts,
+     LATERAL (SELECT unnest(phones) AS phone) p,
+     LATERAL (SELECT unnest(generate_series(1, len(phones))) AS i) q
+"""
+
+PHONES_PER_CONTACT_SQL = """
+SELECT DISTINCT id, name,
+       CAST(coalesce(len(list_distinct(list_filter(phones, lambda x: x IS NOT NULL))), 0) AS INTEGER)
+         AS phone_count
+FROM contacts
+"""
+
+CONTACTS_BY_CITY_SQL = f"""
+SELECT city, count(DISTINCT id) AS contact_count
+FROM (SELECT id, nullif({_s.lower(_s.strip_edges('address.city'))}, '') AS city FROM contacts) c
+GROUP BY city
+"""
+
+_GOOD_DOCS = """
+SELECT *, CAST(body AS JSON) AS j FROM activity_docs
+WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+FLATTEN_ACTIVITIES_SQL = f"""
+SELECT j->>'$.name' AS name, a->>'$.type' AS activity_type, a->>'$.name' AS activity_name
+FROM ({_GOOD_DOCS}) d, LATERAL (SELECT unnest(CAST(j->'$.activities' AS JSON[])) AS a) x
+WHERE json_type(j->'$.activities') = 'ARRAY' AND json_type(a) = 'OBJECT'
+"""
+
+ACTIVITY_TYPE_COUNTS_SQL = f"""
+SELECT activity_type, count(*) AS activity_count, count(DISTINCT doc_id) AS doc_count
+FROM (SELECT doc_id, {_s.lower("a->>'$.type'")} AS activity_type
+      FROM (SELECT DISTINCT doc_id, body FROM activity_docs) u,
+           LATERAL (SELECT CAST(body AS JSON) AS j) jj,
+           LATERAL (SELECT unnest(CAST(j->'$.activities' AS JSON[])) AS a) x
+      WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(j->'$.activities') = 'ARRAY' AND json_type(a) = 'OBJECT') t
+GROUP BY activity_type
+"""
+
+MALFORMED_JSON_QUARANTINE_SQL = r"""
+SELECT doc_id, body, reason FROM (
+  SELECT doc_id, body,
+         CASE WHEN body IS NULL THEN 'null'
+              WHEN regexp_matches(body, '^\s*$') THEN 'empty'
+              WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed' END AS reason
+  FROM activity_docs) t
+WHERE reason IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.operators import records, transforms
+from etlkit.plans import sql_text as _s
 from etlkit.sinks.tables import read_table, save_table
 from etlkit.sinks.workspace import Workspace, open_workspace
 from etlkit.sources.files import EMPLOYEE_SCHEMA, read_csv_strings, read_csv_typed, read_parquet_table
@@ -90,3 +91,62 @@ def transform_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_by_name(spark: SparkSession, data_dir: str,
                       names=("Default", "CUSTOMCITY", "custom")) -> DataFrame:
     return transforms.run_transformations(_employees(spark, data_dir), names)
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
+
+_BLANK_ID = f"(id IS NULL OR {_s.strip_edges('id')} = '')"
+
+VALIDATE_SIGNUPS_SQL = f"""
+SELECT id, name, age, signup_date,
+       list_filter([CASE WHEN {_BLANK_ID} THEN 'null_id' END,
+                    CASE WHEN {_s.strict_int('age')} IS NULL THEN 'bad_age' END,
+                    CASE WHEN {_s.strict_date('signup_date')} IS NULL THEN 'bad_date' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM signups
+"""
+
+CLEAN_SIGNUPS_SQL = f"""
+SELECT id, name, age, signup_date
+FROM (SELECT id, name, {_s.strict_int('age')} AS age, {_s.strict_date('signup_date')} AS signup_date
+      FROM signups) t
+WHERE age IS NOT NULL AND signup_date IS NOT NULL
+"""
+
+_JVM_DOUBLE = r"^[\x00-\x20]*([+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?))[\x00-\x20]*$"
+
+PARSE_NUMBERS_OR_ZERO_SQL = f"""
+SELECT id, age,
+       coalesce(CASE WHEN regexp_matches(age, '^[+-]?[0-9]+$') THEN TRY_CAST(age AS INTEGER) END, 0)
+         AS age_int,
+       coalesce(CASE WHEN regexp_matches(age, '{_JVM_DOUBLE}')
+                     THEN TRY_CAST(regexp_extract(age, '{_JVM_DOUBLE}', 1) AS DOUBLE) END, 0.0)
+         AS age_double
+FROM signups
+"""
+
+CLEAN_EMPLOYEES_SQL = f"""
+SELECT employee_id, department_id, name, gender, age, salary, hire_date
+FROM (SELECT DISTINCT employee_id, department_id, name, gender,
+             {_s.strict_int('age')} AS age, {_s.strict_int('salary')} AS salary,
+             {_s.strict_date('hire_date')} AS hire_date
+      FROM employees) t
+WHERE age IS NOT NULL AND salary IS NOT NULL AND hire_date IS NOT NULL
+"""
+
+SALARY_BY_DEPARTMENT_SQL = f"""
+SELECT department_id, count(*) AS employee_count, CAST(sum(salary) AS BIGINT) AS total_salary,
+       {_s.ratio_2('sum(salary)', 'count(*)')} AS avg_salary
+FROM (SELECT DISTINCT employee_id, department_id, {_s.strict_int('salary')} AS salary FROM employees) e
+WHERE salary IS NOT NULL
+GROUP BY department_id
+"""
+
+EMPLOYEE_NAME_GENDER_SQL = "SELECT *, concat_ws(' ', name, gender) AS name_gender FROM employees"
+
+TRANSFORM_DEFAULT_SQL = "SELECT *, 'DefaultTransformation' AS transformation_type FROM employees"
+TRANSFORM_CUSTOM_SQL = "SELECT *, 'CustomTransformation' AS transformation_type FROM employees"
+TRANSFORM_CITY_SQL = "SELECT *, 'Ahmedabad' AS city FROM employees"
+TRANSFORM_BY_NAME_SQL = (
+    "SELECT *, 'CustomTransformation' AS transformation_type, 'Ahmedabad' AS city FROM employees"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from etlkit.operators import sales
+from etlkit.plans import sql_text as _s
 from etlkit.sources.files import read_feed_csv, read_parquet_table
 
 
@@ -62,3 +63,64 @@ def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.late_arrivals(_tx(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
+
+def _summary_sql(keys: str, source: str, with_avg: bool = True) -> str:
+    avg = f", {_s.avg_money('s', 'n')} AS avg_sales_amount" if with_avg else ""
+    return f"""
+SELECT {keys}, {_s.money('s')} AS total_sales_amount, t AS total_transactions{avg}
+FROM (SELECT {keys}, sum({_s.cents('amount')}) AS s, count(amount) AS n,
+             count(transactionid) AS t
+      FROM ({source}) x GROUP BY {keys}) g
+"""
+
+
+_WITH_MONTH = f"SELECT *, {_s.year_month(_s.sale_day('transactiondate'))} AS year_month FROM transactions"
+
+SALES_BY_CITY_SQL = _summary_sql("cityid", "SELECT * FROM transactions") + """
+ORDER BY total_sales_amount DESC NULLS LAST, cityid ASC NULLS LAST
+LIMIT 50
+"""
+
+SALES_BY_MONTH_SQL = f"""
+SELECT year_month, total_sales_amount FROM ({_summary_sql('year_month', _WITH_MONTH, False)}) m
+ORDER BY year_month DESC NULLS LAST
+LIMIT 100
+"""
+
+SALES_BY_CITY_MONTH_SQL = _summary_sql("cityid, year_month", _WITH_MONTH)
+
+SALES_BY_RETAILER_SQL = _summary_sql(
+    "retailerid",
+    f"SELECT * REPLACE (nullif(upper({_s.strip_edges('retailerid')}), '') AS retailerid) FROM transactions",
+)
+
+SALES_BY_CITY_NAME_SQL = _summary_sql(
+    "city_name, state_name",
+    "SELECT t.*, c.city_name, c.state_name FROM transactions t LEFT JOIN cities c ON t.cityid = c.cityid",
+)
+
+TOP_RETAILERS_PER_CITY_SQL = f"""
+SELECT cityid, CAST(rank AS INTEGER) AS rank, retailerid, {_s.money('s')} AS total_sales_amount
+FROM (SELECT cityid, retailerid, s,
+             row_number() OVER (PARTITION BY cityid ORDER BY s DESC NULLS LAST, retailerid ASC) AS rank
+      FROM (SELECT cityid, retailerid, sum({_s.cents('amount')}) AS s
+            FROM (SELECT cityid, amount, nullif(upper({_s.strip_edges('retailerid')}), '') AS retailerid
+                  FROM transactions) r
+            WHERE cityid IS NOT NULL AND retailerid IS NOT NULL
+            GROUP BY cityid, retailerid) g) w
+WHERE rank <= 3
+"""
+
+PARSE_SALE_DATES_SQL = f"""
+SELECT transactionid, transactiondate, {_s.sale_day('transactiondate')} AS sale_date FROM transactions
+"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT transactionid, cityid, sale_day, received_at, lag_days, source_file
+FROM (SELECT *, CAST(date_diff('day', sale_day, CAST(received_at AS DATE)) AS INTEGER) AS lag_days
+      FROM (SELECT *, {_s.sale_day('transactiondate')} AS sale_day FROM transactions) d) l
+WHERE lag_days > 7
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from etlkit.operators import wordcount
+from etlkit.plans import sql_text as _s
 from etlkit.sources.files import read_parquet_table, read_text
 
 
@@ -36,3 +37,28 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.approx_top_words(_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
+
+WORD_FREQUENCY_SQL = f"""
+SELECT word, count(*) AS frequency
+FROM ({_s.space_words('text_lines')}) t
+GROUP BY word
+"""
+
+WORD_FREQUENCY_BY_FILE_SQL = f"""
+SELECT file_name, word, count(*) AS frequency
+FROM ({_s.space_words('text_lines', 'file_name')}) t
+GROUP BY file_name, word
+"""
+
+TOP_LONG_WORDS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array({_s.lower('value')}, '[^A-Za-z0-9_]+')) AS word
+      FROM text_lines WHERE value IS NOT NULL) t
+WHERE length(word) >= 5
+GROUP BY word
+ORDER BY count DESC, word ASC
+LIMIT 100
+"""
