@@ -57,3 +57,19 @@ def year_month(day: Column) -> Column:
         F.lit("-"),
         F.lpad(F.month(day).cast("string"), 2, "0"),
     )
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ wall-clock time as the TIMESTAMP instant with the same
+    UTC wall clock.  Event-time watermarks need TIMESTAMP; going through epoch
+    microseconds keeps the session time zone out of it."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of ntz_to_instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())

@@ -73,13 +73,19 @@ def save_table(
 
     format: None for the session's default source, or parquet, csv, json,
     avro, delta, orc or any source name.  path: None for a managed table,
-    else the external table's folder.  CSV gets a header and the lossless
+    else the external table's folder.  A partitioned write is first
+    rebalanced on the partition columns.  CSV gets a header and the lossless
     preset unless `options` says otherwise; the options are kept in the
     catalog, so reading the table by name uses them too.  Delta raises
     FormatUnavailableError when its package is missing, and never falls back
     to another format."""
     spark = df.sparkSession
     source = resolve_format(format)
+    if partition_by:
+        # Cluster rows by the partition values so each directory gets few
+        # files; adaptive execution splits a value that holds a large share
+        # of the rows over several tasks and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     if format is not None and format.lower() == "delta" and not format_available(spark, "delta"):
         raise FormatUnavailableError(
             "the Delta table format is not installed in this Spark session; "
