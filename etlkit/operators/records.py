@@ -34,16 +34,16 @@ def clean_signups(signups: DataFrame) -> DataFrame:
     return typed.where(F.col("age").isNotNull() & F.col("signup_date").isNotNull())
 
 
-def signup_reasons(signups: DataFrame) -> DataFrame:
-    """Every sign-up as given, plus the array of reasons it is rejected."""
-    return signups.withColumn(
-        "reasons",
-        reasons(
-            ("null_id", is_blank(F.col("id"))),
-            ("bad_age", strict_int(F.col("age")).isNull()),
-            ("bad_date", strict_iso_date(F.col("signup_date")).isNull()),
-        ),
-    )
+def signup_reasons(signups: DataFrame, require_id: bool = True) -> DataFrame:
+    """Every sign-up as given, plus the array of reasons it is rejected:
+    null_id (NULL or blank id, when an id is required), bad_age, bad_date."""
+    checks = [
+        ("bad_age", strict_int(F.col("age")).isNull()),
+        ("bad_date", strict_iso_date(F.col("signup_date")).isNull()),
+    ]
+    if require_id:
+        checks.insert(0, ("null_id", is_blank(F.col("id"))))
+    return signups.withColumn("reasons", reasons(*checks))
 
 
 def typed_signups(valid: DataFrame) -> DataFrame:

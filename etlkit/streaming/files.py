@@ -107,14 +107,14 @@ def dedupe_transactions(spark: SparkSession, folder: str, table: str, checkpoint
 
 def clean_signups(spark: SparkSession, folder: str, clean_table: str, quarantine_table: str,
                   checkpoint: str) -> None:
-    """Validate arriving sign-up CSV files: typed clean rows to one table,
-    failing rows unchanged to a quarantine table.  Each micro-batch replaces
+    """Validate arriving sign-up CSV files: rows whose age and signup date
+    parse go typed to one table, failing rows unchanged to a quarantine table.  Each micro-batch replaces
     its own partition of both tables, so a retried batch adds nothing twice."""
     schema = "id STRING, name STRING, age STRING, signup_date STRING"
     rows = csv_stream(spark, folder, schema)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        checked = records.signup_reasons(batch)
+        checked = records.signup_reasons(batch, require_id=False)
         ok = F.size("reasons") == 0
         write_batch_once(records.typed_signups(checked.where(ok)), clean_table, batch_id)
         write_batch_once(checked.where(~ok).drop("reasons"), quarantine_table, batch_id)
