@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from etlkit.sources.files import LOSSLESS_CSV
+from etlkit.sources.files import LOSSLESS_CSV, LOSSLESS_JSON
 
 # Avro ships with Spark as a built-in file format; its short name "avro" is
 # registered only when the external avro module is deployed, while the class
@@ -57,6 +57,8 @@ def format_available(spark: SparkSession, name: str) -> bool:
 def default_options(fmt: str | None, lossless_csv: bool = True) -> dict[str, str]:
     if fmt is not None and fmt.lower() == "csv":
         return dict(LOSSLESS_CSV) if lossless_csv else dict(PLAIN_CSV)
+    if fmt is not None and fmt.lower() == "json":
+        return dict(LOSSLESS_JSON)
     return {}
 
 

@@ -27,7 +27,6 @@ LOSSLESS_CSV = {
     "multiLine": "true",
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,6 +35,14 @@ LOSSLESS_CSV = {
 }
 
 
+# JSON options that keep microseconds of timestamps (the default keeps
+# milliseconds).
+LOSSLESS_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table stored as `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
