@@ -235,14 +235,21 @@ def corrections_upsert(spark: SparkSession, folder: str, path: str, quarantine_t
         valid, bad = split_changes(batch)
         write_batch_once(bad, quarantine_table, batch_id)
         last = last_change_per_id(valid).withColumn("bucket", id_bucket("transactionid", buckets))
-        touched = last.select("bucket").distinct()
+        last = last.checkpoint()
+        # At most `buckets` numbers: the partitions this batch rewrites.
+        touched = sorted(r[0] for r in last.select("bucket").distinct().collect())
+        if not touched:
+            return
+        spark.catalog.refreshByPath(path)
         current = spark.read.schema(_CURRENT_SCHEMA).parquet(path)
-        affected = current.join(touched, "bucket", "left_semi").drop("bucket")
+        # Placeholder rows of earlier merges have no id; leave them behind.
+        affected = current.where(F.col("bucket").isin(touched) & F.col("transactionid").isNotNull())
+        affected = affected.drop("bucket")
         merged = apply_changes(affected, last.drop("bucket"))
         merged = merged.withColumn("bucket", id_bucket("transactionid", buckets))
         # Touched buckets left empty must still be replaced, so each touched
         # bucket is written even when no row survives in it.
-        placeholders = touched.select(
+        placeholders = spark.createDataFrame([(b,) for b in touched], "bucket INT").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != "bucket"],
             "bucket",
         )
