@@ -30,24 +30,35 @@ def days_in_month(year: Column, month: Column) -> Column:
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """make_date(year, month, day) when it names a real day, else NULL."""
-    valid = (month >= 1) & (month <= 12) & (day >= 1) & (day <= days_in_month(year, month))
-    return F.when(valid, F.make_date(year, month, day))
+    """The date (year, month, day) when it names a real day, else NULL.
+
+    Each field is referenced once, so a filter on the result evaluates the
+    field expressions once per row even where no common-subexpression
+    elimination applies."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+
+
+# The same patterns with the three fields in one group, so one regular
+# expression match per row yields "y-m-d" (or "" when the text does not match).
+_LENIENT_DAY_TEXT = r"^ *([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[^0-9]|$)"
+_STRICT_DAY_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 
 def _date_from_pattern(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i).try_cast("int") for i in (1, 2, 3)]
-    return F.when(text.rlike(pattern), calendar_date(*parts))
+    fields = F.split(F.regexp_extract(text, pattern, 1), "-", 3)
+    parts = [F.get(fields, i).try_cast("int") for i in (0, 1, 2)]
+    return calendar_date(*parts)
 
 
 def lenient_sale_day(text: Column) -> Column:
     """The sale day of free-form date text, or NULL (see LENIENT_DAY_PATTERN)."""
-    return _date_from_pattern(text, LENIENT_DAY_PATTERN)
+    return _date_from_pattern(text, _LENIENT_DAY_TEXT)
 
 
 def strict_iso_date(text: Column) -> Column:
     """The date of text that is exactly yyyy-MM-dd and a real day, or NULL."""
-    return _date_from_pattern(text, STRICT_DAY_PATTERN)
+    return _date_from_pattern(text, _STRICT_DAY_TEXT)
 
 
 def year_month(day: Column) -> Column:

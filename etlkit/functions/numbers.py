@@ -30,8 +30,8 @@ JVM_DOUBLE_PATTERN = (
 def strict_int(text: Column) -> Column:
     """32-bit integer of an optionally signed ASCII-digit string, trimmed of
     ASCII white space; NULL for decimals, words, overflow, empty and NULL."""
-    digits = F.regexp_extract(text, TRIMMED_INT_PATTERN, 1)
-    return F.when(text.rlike(TRIMMED_INT_PATTERN), digits.try_cast("int"))
+    # One match per row: the digits, or "" (which casts to NULL) otherwise.
+    return F.regexp_extract(text, TRIMMED_INT_PATTERN, 1).try_cast("int")
 
 
 def int_or_zero(text: Column) -> Column:
@@ -42,6 +42,5 @@ def int_or_zero(text: Column) -> Column:
 
 def double_or_zero(text: Column) -> Column:
     """Double parse in the style of a JVM string helper: the value, or 0.0."""
-    body = F.regexp_extract(text, JVM_DOUBLE_PATTERN, 1)
-    parsed = F.when(text.rlike(JVM_DOUBLE_PATTERN), body.try_cast("double"))
+    parsed = F.regexp_extract(text, JVM_DOUBLE_PATTERN, 1).try_cast("double")
     return F.coalesce(parsed, F.lit(0.0))

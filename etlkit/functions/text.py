@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Runs of anything but ASCII letters, ASCII digits and underscore (Java's \W).
 NON_WORD_PATTERN = r"[^A-Za-z0-9_]+"
 
-# Leading or trailing ASCII white space: space, \t, \n, \x0B, \f, \r.
-EDGE_SPACE_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, return.
+ASCII_SPACE = " \t\n\x0b\f\r"
 
 
 def space_tokens(text: Column) -> Column:
@@ -30,7 +30,8 @@ def word_tokens(text: Column, min_length: int = 1) -> Column:
 
 
 def strip_edges(text: Column) -> Column:
-    return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
+    """Text without leading and trailing ASCII white space."""
+    return F.btrim(text, F.lit(ASCII_SPACE))
 
 
 def blank_to_null(text: Column) -> Column:

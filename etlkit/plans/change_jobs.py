@@ -25,7 +25,7 @@ def quarantine_bad_transactions(spark: SparkSession, data_dir: str, ws: Workspac
     """Valid feed rows to a clean table, failing rows with their reasons to a
     quarantine table; returns one report row per input row."""
     ws = ws or open_workspace(spark, "feed_checks")
-    tx = read_parquet_table(spark, data_dir, "transactions")
+    tx = read_parquet_table(spark, data_dir, "transactions", spread_rows=True)
     cities = read_parquet_table(spark, data_dir, "cities")
     checked = records.transaction_reasons(tx, cities).persist(StorageLevel.MEMORY_AND_DISK)
     ok = F.size("reasons") == 0

@@ -14,11 +14,11 @@ from etlkit.sources.files import read_json_multiline, read_parquet_table
 
 
 def _contacts(spark, data_dir):
-    return read_parquet_table(spark, data_dir, "contacts")
+    return read_parquet_table(spark, data_dir, "contacts", spread_rows=True)
 
 
 def _docs(spark, data_dir):
-    return read_parquet_table(spark, data_dir, "activity_docs")
+    return read_parquet_table(spark, data_dir, "activity_docs", spread_rows=True)
 
 
 def flatten_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

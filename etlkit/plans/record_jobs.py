@@ -13,7 +13,7 @@ from etlkit.sources.files import EMPLOYEE_SCHEMA, read_csv_strings, read_csv_typ
 
 
 def _signups(spark, data_dir):
-    return read_parquet_table(spark, data_dir, "signups")
+    return read_parquet_table(spark, data_dir, "signups", spread_rows=True)
 
 
 def _employees(spark, data_dir):

@@ -10,7 +10,7 @@ from etlkit.sources.files import read_parquet_table, read_text
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "text_lines")
+    return read_parquet_table(spark, data_dir, "text_lines", spread_rows=True)
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

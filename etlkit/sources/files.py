@@ -43,9 +43,20 @@ LOSSLESS_JSON = {
 }
 
 
-def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores
+    (a small file with one row group is read by one task) before heavy
+    per-row work.  An input that already has enough splits, as any large
+    table does, is returned unchanged, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_parquet_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """A table stored as `<folder>/<name>.parquet`; with spread_rows, spread
+    over the cluster's cores when it arrives in too few splits."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
