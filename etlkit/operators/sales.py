@@ -115,6 +115,16 @@ def sales_by_city_name(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     return finish_sales(merged, ["city_name", "state_name"])
 
 
+def sales_by_country(transactions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Totals per country code of the city reference; rows without a known
+    city form the NULL country.  Like sales_by_city_name, the feed is reduced
+    to one partial row per city before the join."""
+    per_city = partial_sales(transactions, ["cityid"])
+    codes = cities.select(F.col("cityid").alias("_cid"), F.col("country_code"))
+    joined = per_city.join(codes, per_city["cityid"] == codes["_cid"], "left")
+    return finish_sales(merge_partial_sales(joined, ["country_code"]), ["country_code"])
+
+
 def top_retailers_per_city(transactions: DataFrame, per_city: int = 3) -> DataFrame:
     """For every city, the `per_city` retailers with the largest totals.
 
@@ -146,10 +156,12 @@ def approx_distinct_retailers_by_city(transactions: DataFrame, rsd: float = 0.02
 
 
 def approx_amount_quantiles_by_city(
-    transactions: DataFrame, accuracy: int = 10_000
+    transactions: DataFrame, accuracy: int = 1_000
 ) -> DataFrame:
     """Median, 90th and 99th percentile amount per city from a mergeable
-    quantile summary; the rank error is about 1 / accuracy of the count."""
+    quantile summary; the rank error is about 1 / accuracy of the count
+    (0.1 % by default), and the summary per city stays a few thousand
+    entries however many rows the city has."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     out = transactions.groupBy("cityid").agg(q.alias("q"))
     return out.select(

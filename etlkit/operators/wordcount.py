@@ -59,16 +59,17 @@ def approx_top_words(
     lines: DataFrame,
     column: str = "value",
     support: float = 0.001,
-    max_items: int = 1_000_000,
+    max_items: int = 65_536,
 ) -> DataFrame:
     """Frequent words with estimated counts, from a mergeable frequent-items
     sketch instead of an exact count of every word.
 
     Every word with frequency of at least `support` times the token count T is
-    reported; the sketch's error is at most about 3.5 * T / max_items.  Words
-    are reported when their estimate reaches 0.75 * support * T, so nothing
-    below support / 2 appears.  The sketch is capped at 1 / (0.75 * support)
-    candidates, more than can pass the threshold.
+    reported; the sketch's error is at most about 3.5 * T / max_items (about
+    0.00005 * T by default, a few MB per task).  Words are reported when
+    their estimate reaches 0.75 * support * T, so nothing below support / 2
+    appears.  The sketch returns at most 1 / (0.75 * support) candidates,
+    more than can pass the threshold.
     """
     words = space_words(lines, column)
     k = int(1 / (0.75 * support)) + 1

@@ -37,6 +37,11 @@ def sales_by_city_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_city_name(_tx(spark, data_dir), cities)
 
 
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    cities = read_parquet_table(spark, data_dir, "cities")
+    return sales.sales_by_country(_tx(spark, data_dir), cities)
+
+
 def sales_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_retailer(_tx(spark, data_dir))
 
@@ -102,6 +107,11 @@ SALES_BY_CITY_NAME_SQL = _summary_sql(
     "SELECT t.*, c.city_name, c.state_name FROM transactions t LEFT JOIN cities c ON t.cityid = c.cityid",
 )
 
+SALES_BY_COUNTRY_SQL = _summary_sql(
+    "country_code",
+    "SELECT t.*, c.country_code FROM transactions t LEFT JOIN cities c ON t.cityid = c.cityid",
+)
+
 TOP_RETAILERS_PER_CITY_SQL = f"""
 SELECT cityid, CAST(rank AS INTEGER) AS rank, retailerid, {_s.money('s')} AS total_sales_amount
 FROM (SELECT cityid, retailerid, s,
