@@ -3,7 +3,6 @@ correction feed; each writes its tables and returns them read back."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +22,16 @@ def dedupe_transactions(spark: SparkSession, data_dir: str, ws: Workspace | None
 
 def quarantine_bad_transactions(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Valid feed rows to a clean table, failing rows with their reasons to a
-    quarantine table; returns one report row per input row."""
+    quarantine table; returns one report row per input row, read back from
+    the two tables, so together they are shown to hold every row once."""
     ws = ws or open_workspace(spark, "feed_checks")
     tx = read_parquet_table(spark, data_dir, "transactions", spread_rows=True)
     cities = read_parquet_table(spark, data_dir, "cities")
-    checked = records.transaction_reasons(tx, cities).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each table is written by its own pass over the feed (see write_validated).
+    checked = records.transaction_reasons(tx, cities)
     ok = F.size("reasons") == 0
     save_table(checked.where(ok).drop("reasons"), ws.table("clean"), format="parquet")
     save_table(checked.where(~ok), ws.table("quarantine"), format="parquet")
-    checked.unpersist()
     clean = spark.table(ws.table("clean")).select(
         "transactionid", "received_at", "source_file",
         F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons"),

@@ -33,14 +33,14 @@ def clean_signups_of_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 def write_validated(valid_and_reasons: DataFrame, typed, ws: Workspace,
                     clean: str = "clean", quarantine: str = "quarantine") -> tuple[str, str]:
     """Write rows without reasons, typed by `typed`, to the clean table and
-    the others, with their reasons, to the quarantine table."""
-    from pyspark import StorageLevel
+    the others, with their reasons, to the quarantine table.
 
-    checked = valid_and_reasons.persist(StorageLevel.MEMORY_AND_DISK)
+    The checks are cheap next to reading the input, so each table is written
+    by its own pass over the input rather than by caching every row on the
+    executors first."""
     ok = F.size("reasons") == 0
-    save_table(typed(checked.where(ok).drop("reasons")), ws.table(clean), format="parquet")
-    save_table(checked.where(~ok), ws.table(quarantine), format="parquet")
-    checked.unpersist()
+    save_table(typed(valid_and_reasons.where(ok).drop("reasons")), ws.table(clean), format="parquet")
+    save_table(valid_and_reasons.where(~ok), ws.table(quarantine), format="parquet")
     return ws.table(clean), ws.table(quarantine)
 
 
