@@ -3,6 +3,8 @@ aggregates combine map-side before one shuffle, top-k avoids a full sort."""
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from etlkit.operators import sales, wordcount
@@ -13,6 +15,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    spark.catalog.clearCache()
+
+
 def test_word_count_prunes_columns_and_shuffles_once(spark, data_root):
     lines = read_parquet_table(spark, os.path.join(data_root, "sf0.001"), "text_lines")
     text = plan(wordcount.word_frequency(lines, sort=False))
