@@ -20,15 +20,6 @@ LENIENT_DAY_PATTERN = r"^ *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([^0-9]|$)"
 STRICT_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date (year, month, day) when it names a real day, else NULL.
 

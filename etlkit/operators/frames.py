@@ -57,3 +57,11 @@ def table_profile(df: DataFrame) -> DataFrame:
     n = df.count()
     rows = [(f.name, f.dataType.simpleString(), n) for f in df.schema.fields]
     return spark.createDataFrame(rows, "column_name STRING, data_type STRING, row_count BIGINT")
+
+
+def first_value(df: DataFrame, kind: str):
+    """The first cell of the first row as a typed value (kind: int, long,
+    string, double, timestamp or boolean), with the kind's default when the
+    table has no rows.  Sort the table first: otherwise "first" is arbitrary."""
+    row = head_row(df.select(df.columns[0]))
+    return head_value(row, df.columns[0], kind)

@@ -91,3 +91,14 @@ def read_json_multiline(spark: SparkSession, path: str, schema: str) -> DataFram
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON-lines files: one record per line, splittable."""
     return spark.read.schema(schema).json(path)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A typed table with no rows, from a DDL schema string."""
+    return spark.createDataFrame([], schema)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table from literal rows bound by position to a DDL schema; a field
+    declared NOT NULL rejects a None."""
+    return spark.createDataFrame(rows, schema)

@@ -79,3 +79,15 @@ def test_head_getters_and_defaults(spark):
 def test_table_profile(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "k INT, v STRING")
     assert [tuple(r) for r in table_profile(df).collect()] == [("k", "int", 3), ("v", "string", 3)]
+
+
+def test_first_value_and_literal_tables(spark):
+    from etlkit.operators.frames import first_value
+    from etlkit.sources.files import empty_table, literal_table
+
+    people = literal_table(spark, [("a", "a@x", 30), ("b", "b@x", 40)], "name STRING, email STRING, age INT NOT NULL")
+    assert first_value(people.orderBy("age").select("age"), "int") == 30
+    assert first_value(empty_table(spark, "n BIGINT"), "long") == 0
+    assert first_value(empty_table(spark, "s STRING"), "string") == ""
+    with pytest.raises(Exception):
+        literal_table(spark, [("c", "c@x", None)], "name STRING, email STRING, age INT NOT NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from etlkit.operators import sales
 from etlkit.sinks.workspace import open_workspace
-from etlkit.sources.files import FEED_SCHEMA, read_feed_csv
+from etlkit.sources.files import read_feed_csv
 from etlkit.streaming import files as streams
 
 HEADER = "transactiondate,transactionid,retailerid,description,amount,cityid,received_at,source_file"
