@@ -116,7 +116,7 @@ def sales_by_city_name(transactions: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def sales_by_country(transactions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Totals per country code of the city reference; rows without a known
+    """Totals per country code of the city table; rows without a known
     city form the NULL country.  Like sales_by_city_name, the feed is reduced
     to one partial row per city before the join."""
     per_city = partial_sales(transactions, ["cityid"])
