@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# White space allowed around a JSON value, and ASCII white space in general.
+_JSON_SPACE = " \t\n\r"
+_ASCII_SPACE = " \t\n\x0b\f\r"
+
+
 def json_problem(body: Column) -> Column:
     """Why a text is not one well-formed JSON object: 'null', 'empty' (empty or
     only white space) or 'malformed'; NULL when it is usable."""
     parsed = F.try_parse_json(body)
-    looks_like_object = body.rlike(r"^\s*\{")
+    trimmed = F.btrim(body, F.lit(_JSON_SPACE))
+    # The parser stops after the first complete value, so text after the
+    # closing brace is caught by requiring the body to end with one.
+    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     return (
         F.when(body.isNull(), F.lit("null"))
-        .when(body.rlike(r"^\s*\z"), F.lit("empty"))
+        .when(F.btrim(body, F.lit(_ASCII_SPACE)) == "", F.lit("empty"))
         .when(parsed.isNull() | ~looks_like_object, F.lit("malformed"))
     )
 

@@ -72,7 +72,7 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
 
-def _summary_sql(keys: str, source: str, with_avg: bool = True) -> str:
+def summary_sql(keys: str, source: str, with_avg: bool = True) -> str:
     avg = f", {_s.avg_money('s', 'n')} AS avg_sales_amount" if with_avg else ""
     return f"""
 SELECT {keys}, {_s.money('s')} AS total_sales_amount, t AS total_transactions{avg}
@@ -82,32 +82,32 @@ FROM (SELECT {keys}, sum({_s.cents('amount')}) AS s, count(amount) AS n,
 """
 
 
-_WITH_MONTH = f"SELECT *, {_s.year_month(_s.sale_day('transactiondate'))} AS year_month FROM transactions"
+WITH_MONTH_SQL = f"SELECT *, {_s.year_month(_s.sale_day('transactiondate'))} AS year_month FROM transactions"
 
-SALES_BY_CITY_SQL = _summary_sql("cityid", "SELECT * FROM transactions") + """
+SALES_BY_CITY_SQL = summary_sql("cityid", "SELECT * FROM transactions") + """
 ORDER BY total_sales_amount DESC NULLS LAST, cityid ASC NULLS LAST
 LIMIT 50
 """
 
 SALES_BY_MONTH_SQL = f"""
-SELECT year_month, total_sales_amount FROM ({_summary_sql('year_month', _WITH_MONTH, False)}) m
+SELECT year_month, total_sales_amount FROM ({summary_sql('year_month', WITH_MONTH_SQL, False)}) m
 ORDER BY year_month DESC NULLS LAST
 LIMIT 100
 """
 
-SALES_BY_CITY_MONTH_SQL = _summary_sql("cityid, year_month", _WITH_MONTH)
+SALES_BY_CITY_MONTH_SQL = summary_sql("cityid, year_month", WITH_MONTH_SQL)
 
-SALES_BY_RETAILER_SQL = _summary_sql(
+SALES_BY_RETAILER_SQL = summary_sql(
     "retailerid",
     f"SELECT * REPLACE (nullif(upper({_s.strip_edges('retailerid')}), '') AS retailerid) FROM transactions",
 )
 
-SALES_BY_CITY_NAME_SQL = _summary_sql(
+SALES_BY_CITY_NAME_SQL = summary_sql(
     "city_name, state_name",
     "SELECT t.*, c.city_name, c.state_name FROM transactions t LEFT JOIN cities c ON t.cityid = c.cityid",
 )
 
-SALES_BY_COUNTRY_SQL = _summary_sql(
+SALES_BY_COUNTRY_SQL = summary_sql(
     "country_code",
     "SELECT t.*, c.country_code FROM transactions t LEFT JOIN cities c ON t.cityid = c.cityid",
 )

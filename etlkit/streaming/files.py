@@ -129,8 +129,10 @@ def hourly_arrivals(spark: SparkSession, folder: str, path: str, checkpoint: str
     Windows are kept in the state store until the watermark passes them, so
     state stays bounded; every micro-batch merges the windows it changed into
     a Parquet table partitioned by month, rewriting only the touched months."""
+    from etlkit.session import shared_root
     from etlkit.sinks.incremental import overwrite_partitions, read_folder_if_present
 
+    shared_root(spark)  # the merge below cuts lineage with checkpoint()
     rows = feed_stream(spark, folder).withColumn("_event", ntz_to_instant(F.col("received_at")))
     agg = rows.withWatermark("_event", watermark).groupBy(F.window("_event", "1 hour")).agg(
         F.count(F.lit(1)).alias("row_count"), sum_cents(F.col("amount")).alias("_cents")
@@ -227,8 +229,10 @@ def corrections_upsert(spark: SparkSession, folder: str, path: str, quarantine_t
     and rewritten; changes with a NULL or unknown op go to the quarantine
     table.  Re-running a batch gives the same table."""
     from etlkit.operators.changes import apply_changes, last_change_per_id, split_changes
+    from etlkit.session import shared_root
     from etlkit.sinks.incremental import overwrite_partitions
 
+    shared_root(spark)  # the merge below cuts lineage with checkpoint()
     changes = csv_stream(spark, folder, CHANGE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -82,3 +82,11 @@ def test_parse_json_column(spark):
     assert out.columns == ["doc_id", "activities", "name", "since"]
     bad = out.where("doc_id in (3, 4, 5)").collect()
     assert all(r.activities is None and r.name is None and r.since is None for r in bad)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up bodies for the test.
+    rows = [(1, '{"a": 1} trailing'), (2, ' {"a": 1}\n'), (3, '[{"a": 1}]'), (4, '"text"'), (5, '\t\n')]
+    df = spark.createDataFrame(rows, "doc_id BIGINT, body STRING")
+    got = {r.doc_id: r.p for r in df.select("doc_id", json_problem(F.col("body")).alias("p")).collect()}
+    assert got == {1: "malformed", 2: None, 3: "malformed", 4: "malformed", 5: "empty"}
