@@ -134,3 +134,26 @@ def transaction_reasons(transactions: DataFrame, cities: DataFrame) -> DataFrame
         ),
     )
     return out.drop("_known_city")
+
+
+def feed_quality_by_file(transactions: DataFrame) -> DataFrame:
+    """Data-quality counts per delivery file: rows, exact duplicate rows (rows
+    beyond the first copy), NULL ids, unparsable sale days, NULL amounts and
+    blank retailers.
+
+    Rows are first collapsed to distinct rows with their multiplicity (a
+    partial aggregate, so heavily repeated rows cost little to shuffle); every
+    count is then a sum over the distinct rows of each file."""
+    copies = transactions.groupBy(*transactions.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def count_if(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+
+    return copies.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("row_count"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
+        count_if(F.col("transactionid").isNull()).alias("null_ids"),
+        count_if(lenient_sale_day(F.col("transactiondate")).isNull()).alias("bad_dates"),
+        count_if(F.col("amount").isNull()).alias("null_amounts"),
+        count_if(is_blank(F.col("retailerid"))).alias("blank_retailers"),
+    )

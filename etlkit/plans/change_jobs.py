@@ -101,3 +101,20 @@ merged AS (
   WHERE l.o = 'upsert')
 SELECT * FROM merged
 """
+
+
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts per delivery file of the transaction feed."""
+    return records.feed_quality_by_file(read_parquet_table(spark, data_dir, "transactions"))
+
+
+FEED_QUALITY_BY_FILE_SQL = f"""
+SELECT source_file, sum(n) AS row_count, sum(n - 1) AS duplicate_rows,
+       sum(CASE WHEN transactionid IS NULL THEN n ELSE 0 END) AS null_ids,
+       sum(CASE WHEN {_s.sale_day('transactiondate')} IS NULL THEN n ELSE 0 END) AS bad_dates,
+       sum(CASE WHEN amount IS NULL THEN n ELSE 0 END) AS null_amounts,
+       sum(CASE WHEN retailerid IS NULL OR {_s.strip_edges('retailerid')} = '' THEN n ELSE 0 END)
+         AS blank_retailers
+FROM (SELECT *, count(*) AS n FROM transactions GROUP BY ALL) d
+GROUP BY source_file
+"""

@@ -95,3 +95,22 @@ def test_word_counts_over_text_files(spark):
     streams.word_frequency(spark, land, table, ck)
     got = {r.word: r.frequency for r in spark.table(table).collect()}
     assert got == {"a": 2, "": 3, "b": 2}
+
+
+def test_late_sales_are_cut_off_once_their_day_closed(spark):
+    ws = open_workspace(spark, "s")
+    land, ck, table = ws.path("in"), ws.path("ck"), ws.table("late")
+    first = [row(f"2021-01-{d:02d}", d, 1.0, 7, f"2021-01-{d:02d}T12:00:00.000000", "f1") for d in range(1, 21)]
+    deliver(land, "f1.csv", first)
+    streams.late_sales_by_day(spark, land, table, ck, lateness="7 days")
+    second = [row("2021-01-02", 100, 50.0, 7, "2021-01-25T12:00:00.000000", "f2"),
+              row("2021-01-30", 101, 2.0, 7, "2021-01-30T12:00:00.000000", "f2"),
+              row("n/a", 102, 3.0, 7, "2021-01-30T12:00:00.000000", "f2")]
+    deliver(land, "f2.csv", second)
+    streams.late_sales_by_day(spark, land, table, ck, lateness="7 days")
+    got = {r.sale_day: r.total_sales_amount for r in spark.table(table).collect()}
+    # The row for 2 January arrived after that day had closed: it is dropped.
+    assert got[dt.date(2021, 1, 2)] == 1.0
+    # Days within the lateness limit of the latest sale day are still open.
+    assert dt.date(2021, 1, 30) not in got
+    assert all(v == 1.0 for v in got.values())
