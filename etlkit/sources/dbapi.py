@@ -22,8 +22,12 @@ BATCH_SIZE = 5_000
 
 
 def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Sequence[str],
-                       batch_size: int, adapt: Adapt | None) -> None:
+                       batch_size: int, adapt: Adapt | None, max_connections: int | None) -> None:
     cols = list(columns)
+    if max_connections is not None and df.rdd.getNumPartitions() > max_connections:
+        # One connection per task: merge partitions (without a shuffle) so
+        # that at most max_connections tasks write at the same time.
+        df = df.coalesce(max_connections)
 
     def run(rows):
         conn = connect()
@@ -50,18 +54,21 @@ def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Seque
 
 
 def insert_partitions(df: DataFrame, connect: Connect, table: str, batch_size: int = BATCH_SIZE,
-                      adapt: Adapt | None = None, placeholder: str = "?") -> None:
+                      adapt: Adapt | None = None, placeholder: str = "?",
+                      max_connections: int | None = None) -> None:
     """INSERT every row into an existing table by column name, each partition
-    committing every full batch and then the remainder."""
+    committing every full batch and then the remainder.  `max_connections`
+    caps how many tasks write at once."""
     cols = df.columns
     sql = (f"INSERT INTO {table} ({', '.join(cols)}) "
            f"VALUES ({', '.join([placeholder] * len(cols))})")
-    _batched_statement(df, connect, sql, cols, batch_size, adapt)
+    _batched_statement(df, connect, sql, cols, batch_size, adapt, max_connections)
 
 
 def update_partitions(df: DataFrame, connect: Connect, table: str, keys: Sequence[str],
                       values: Sequence[str], batch_size: int = BATCH_SIZE,
-                      adapt: Adapt | None = None, placeholder: str = "?") -> None:
+                      adapt: Adapt | None = None, placeholder: str = "?",
+                      max_connections: int | None = None) -> None:
     """UPDATE the rows of `table` matching each input row's key columns with
     its value columns (NULLs included), in committed batches per partition.
     Keys must be unique in the input; keys with no target row change
@@ -70,7 +77,7 @@ def update_partitions(df: DataFrame, connect: Connect, table: str, keys: Sequenc
     sets = ", ".join(f"{c} = {placeholder}" for c in values)
     where = " AND ".join(f"{k} = {placeholder}" for k in keys)
     sql = f"UPDATE {table} SET {sets} WHERE {where}"
-    _batched_statement(df, connect, sql, [*values, *keys], batch_size, adapt)
+    _batched_statement(df, connect, sql, [*values, *keys], batch_size, adapt, max_connections)
 
 
 def read_ranges(spark: SparkSession, connect: Connect, sql: str, bounds: Sequence[tuple[int, int]],

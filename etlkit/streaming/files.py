@@ -77,7 +77,9 @@ def word_frequency(spark: SparkSession, folder: str, table: str, checkpoint: str
 def dedupe_transactions(spark: SparkSession, folder: str, table: str, checkpoint: str) -> None:
     """Append the first delivered row of each transaction id (earliest
     received_at, then smallest source_file); later arrivals of the id, in
-    this or any later run, are dropped.  The seen ids live in the state store."""
+    this or any later run, are dropped.  The seen ids live in the state store,
+    one entry per distinct id, so the state grows with the number of ids
+    (use the RocksDB state store provider for large streams)."""
     order = ["received_at", "source_file", "transactiondate", "retailerid", "description",
              "amount", "cityid"]
 

@@ -144,3 +144,11 @@ def test_read_ranges(spark, folder):
                            [(0, 10), (10, 20), (20, 1000)], "k BIGINT, s STRING")
     assert df.count() == len(ROWS)
     assert sorted(map(tuple, df.collect()), key=str) == sorted([(r[0], r[1]) for r in ROWS], key=str)
+
+
+def test_insert_with_a_connection_cap(spark, folder):
+    path, connect = sqlite_table(folder)
+    df = spark.createDataFrame(ROWS, SCHEMA).repartition(6)
+    dbapi.insert_partitions(df, connect, "T", batch_size=4, adapt=as_text, max_connections=2)
+    with sqlite3.connect(path) as conn:
+        assert conn.execute("SELECT count(*) FROM T").fetchone()[0] == len(ROWS)
