@@ -49,7 +49,11 @@ def spread(df: DataFrame) -> DataFrame:
     per-row work.  An input that already has enough splits, as any large
     table does, is returned unchanged, so this never adds a shuffle at scale."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    # At most eight times as many splits: a small input on a large cluster
+    # is not cut into thousands of tiny tasks.
+    target = min(cores, 8 * max(splits, 1))
+    return df.repartition(target) if splits < target else df
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:

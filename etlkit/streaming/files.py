@@ -90,10 +90,12 @@ def dedupe_transactions(spark: SparkSession, folder: str, table: str, checkpoint
             for _ in frames:
                 pass
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        first = rows.sort_values(order, na_position="last", kind="mergesort").head(1)
+        parts = [f for f in frames if len(f)]
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, na_position="last", kind="mergesort")
         state.update((True,))
-        yield first
+        yield rows.head(1)
 
     rows = feed_stream(spark, folder).where(F.col("transactionid").isNotNull())
     firsts = rows.groupBy("transactionid").applyInPandasWithState(
