@@ -21,13 +21,15 @@ STRICT_DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date (year, month, day) when it names a real day, else NULL.
+    """The date (year, month, day) when it names a real day of the years 1 to
+    9999, else NULL.  (Year 0 is rejected: most clients cannot hold it.)
 
-    Each field is referenced once, so a filter on the result evaluates the
-    field expressions once per row even where no common-subexpression
-    elimination applies."""
+    The fields are referenced once or twice, so a filter on the result
+    evaluates the field expressions a few times per row at most, even where
+    no common-subexpression elimination applies."""
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    stamp = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(year >= 1, stamp.cast("date"))
 
 
 # The same patterns with the three fields in one group, so one regular

@@ -36,7 +36,7 @@ def _date_of(text: str, pattern: str) -> str:
     parts = [f"TRY_CAST(regexp_extract({text}, '{pattern}', {i}) AS INTEGER)" for i in (1, 2, 3)]
     y, m, d = parts
     return (
-        f"(CASE WHEN regexp_matches({text}, '{pattern}') THEN "
+        f"(CASE WHEN regexp_matches({text}, '{pattern}') AND {y} >= 1 THEN "
         f"TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)"
     )
 

@@ -59,6 +59,7 @@ LENIENT = {
     "n/a": None,
     "": None,
     "0000-00-00": None,
+    "0000-01-05": None,
     "2O21-03-07": None,
     "2021-03-077": None,
     None: None,
