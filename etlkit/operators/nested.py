@@ -48,7 +48,11 @@ def phones_per_contact(contacts: DataFrame) -> DataFrame:
 def contacts_by_city(contacts: DataFrame) -> DataFrame:
     """Distinct contact ids per normalised city (NULL its own group)."""
     rows = contacts.select(normalise_name(F.col("address.city")).alias("city"), "id")
-    return rows.groupBy("city").agg(F.count_distinct("id").alias("contact_count"))
+    # Distinct (city, id) pairs first, shuffled on both columns, then a count
+    # per city with a map-side partial step: a city holding a large share of
+    # the contacts is never gathered into one task.
+    pairs = rows.distinct()
+    return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("contact_count"))
 
 
 def parse_documents(df: DataFrame, body: str, schema: T.StructType | None = None) -> DataFrame:
@@ -111,9 +115,12 @@ def activity_type_counts(docs: DataFrame, body: str = "body", key: str = "doc_id
     slim = parsed.select(key, types.alias("_types"))
     unique = one_per_key(slim, [key])
     rows = unique.select(key, F.explode("_types").alias("activity_type"))
-    return rows.groupBy("activity_type").agg(
-        F.count(F.lit(1)).alias("activity_count"),
-        F.count_distinct(key).alias("doc_count"),
+    # Per (type, document) first, then per type with a map-side partial
+    # step, so a common type is never gathered into one task.
+    pairs = rows.groupBy("activity_type", key).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("activity_type").agg(
+        F.sum("_n").cast("bigint").alias("activity_count"),
+        F.count(F.lit(1)).alias("doc_count"),
     )
 
 

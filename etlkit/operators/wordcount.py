@@ -49,10 +49,26 @@ def top_long_words(
     return counts.orderBy(F.desc("count"), F.asc("word")).limit(limit)
 
 
+# Words are split into this many disjoint hash buckets for the approximate
+# counts, so each bucket's sketch is merged by its own task instead of every
+# task's sketch meeting in one final task.
+SKETCH_BUCKETS = 64
+
+
+def _word_bucket(word):
+    return F.pmod(F.xxhash64(word), F.lit(SKETCH_BUCKETS))
+
+
 def approx_distinct_words(lines: DataFrame, column: str = "value", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct single-space tokens."""
+    """HyperLogLog++ estimate of the number of distinct single-space tokens.
+
+    Each hash bucket of words gets its own estimate; the buckets hold
+    disjoint sets of words, so the total is their sum (with an error no
+    larger than a single estimate's)."""
     words = space_words(lines, column)
-    return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("word_estimate"))
+    per_bucket = words.groupBy(_word_bucket(F.col("word")).alias("_b")).agg(
+        F.approx_count_distinct("word", rsd).alias("_n"))
+    return per_bucket.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("word_estimate"))
 
 
 def approx_top_words(
@@ -61,23 +77,24 @@ def approx_top_words(
     support: float = 0.001,
     max_items: int = 65_536,
 ) -> DataFrame:
-    """Frequent words with estimated counts, from a mergeable frequent-items
-    sketch instead of an exact count of every word.
+    """Frequent words with estimated counts, from mergeable frequent-items
+    sketches instead of an exact count of every word.
 
     Every word with frequency of at least `support` times the token count T is
-    reported; the sketch's error is at most about 3.5 * T / max_items (about
-    0.00005 * T by default, a few MB per task).  Words are reported when
-    their estimate reaches 0.75 * support * T, so nothing below support / 2
-    appears.  The sketch returns at most 1 / (0.75 * support) candidates,
-    more than can pass the threshold.
+    reported.  Words are split into disjoint hash buckets, each with its own
+    sketch, so a word's estimate comes from its bucket alone; a sketch's
+    error is at most about 3.5 times its bucket's tokens over max_items
+    (under 0.00005 * T by default).  Words are reported when their estimate
+    reaches 0.75 * support * T, so nothing below support / 2 appears.  Each
+    bucket returns at most 1 / (0.75 * support) candidates, more than can
+    pass the threshold.  T is one number, counted by a separate aggregate.
     """
     words = space_words(lines, column)
     k = int(1 / (0.75 * support)) + 1
-    sketch = words.agg(
-        F.expr(f"approx_top_k(word, {k}, {int(max_items)})").alias("top"),
-        F.count(F.lit(1)).alias("total"),
-    )
-    items = sketch.select(F.col("total"), F.explode("top").alias("t"))
-    return items.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("total")).select(
+    total = words.agg(F.count(F.lit(1))).first()[0]
+    sketches = words.groupBy(_word_bucket(F.col("word")).alias("_b")).agg(
+        F.expr(f"approx_top_k(word, {k}, {int(max_items)})").alias("top"))
+    items = sketches.select(F.explode("top").alias("t"))
+    return items.where(F.col("t.count") >= F.lit(0.75 * support * total)).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_frequency")
     )
