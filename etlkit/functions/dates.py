@@ -24,12 +24,11 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date (year, month, day) when it names a real day of the years 1 to
     9999, else NULL.  (Year 0 is rejected: most clients cannot hold it.)
 
-    The fields are referenced once or twice, so a filter on the result
-    evaluates the field expressions a few times per row at most, even where
-    no common-subexpression elimination applies."""
+    Each field is referenced once, so a filter or grouping key built on the
+    result evaluates the field expressions once per row even where no
+    common-subexpression elimination applies."""
     zero = F.lit(0)
-    stamp = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year >= 1, stamp.cast("date"))
+    return F.try_make_timestamp_ntz(F.nullif(year, zero), month, day, zero, zero, zero).cast("date")
 
 
 # The same patterns with the three fields in one group, so one regular
@@ -55,12 +54,9 @@ def strict_iso_date(text: Column) -> Column:
 
 
 def year_month(day: Column) -> Column:
-    """'yyyy-MM' label of a date, NULL for a NULL date."""
-    return F.concat(
-        F.lpad(F.year(day).cast("string"), 4, "0"),
-        F.lit("-"),
-        F.lpad(F.month(day).cast("string"), 2, "0"),
-    )
+    """'yyyy-MM' label of a date, NULL for a NULL date (the first seven
+    characters of the date's ISO text; the date is referenced once)."""
+    return F.substring(day.cast("string"), 1, 7)
 
 
 def _epoch_ntz() -> Column:

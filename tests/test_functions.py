@@ -90,9 +90,15 @@ def test_strict_iso_date(spark):
     assert got == cases
 
 
-def test_year_month(spark):
-    df = spark.createDataFrame([(dt.date(2021, 3, 7),), (None,)], "d DATE")
-    assert [r[0] for r in df.select(year_month(F.col("d"))).collect()] == ["2021-03", None]
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY"])
+def test_year_month(spark, policy):
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+    try:
+        df = spark.createDataFrame([(dt.date(2021, 3, 7),), (dt.date(1, 1, 1),), (None,)], "d DATE")
+        assert [r[0] for r in df.select(year_month(F.col("d"))).collect()] == ["2021-03", "0001-01", None]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
 
 
 def test_strict_int(spark):
