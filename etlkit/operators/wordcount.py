@@ -59,12 +59,12 @@ def _word_bucket(word):
     return F.pmod(F.xxhash64(word), F.lit(SKETCH_BUCKETS))
 
 
-def approx_distinct_words(lines: DataFrame, column: str = "value", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, column: str = "value", rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct single-space tokens.
 
     Each hash bucket of words gets its own estimate; the buckets hold
-    disjoint sets of words, so the total is their sum (with an error no
-    larger than a single estimate's)."""
+    disjoint sets of words, so the total is their sum, whose relative error
+    is about rsd / sqrt(SKETCH_BUCKETS) (0.25 % by default)."""
     words = space_words(lines, column)
     per_bucket = words.groupBy(_word_bucket(F.col("word")).alias("_b")).agg(
         F.approx_count_distinct("word", rsd).alias("_n"))
