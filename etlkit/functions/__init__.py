@@ -1,0 +1 @@
+"""Column expressions: money in cents, dates, numbers, text and JSON."""

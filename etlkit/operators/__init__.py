@@ -1,0 +1 @@
+"""DataFrame operators built from Spark's own expressions and aggregates."""

@@ -1,0 +1 @@
+"""Catalog tables, catalog management and repeatable writes."""

@@ -1,0 +1 @@
+"""Readers: files, JDBC databases and DB-API databases."""

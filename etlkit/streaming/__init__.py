@@ -1,0 +1 @@
+"""Incremental jobs over delivered files with Structured Streaming."""
