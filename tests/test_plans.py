@@ -54,3 +54,33 @@ def test_city_names_join_sees_one_row_per_city(spark, data_root):
     text = out._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join LeftOuter")
     assert "Aggregate [cityid" in text[join_at:]
+
+
+def test_top_retailers_limit_groups_before_the_shuffle(spark, data_root):
+    from etlkit.operators.sales import top_retailers_per_city
+
+    tx = read_parquet_table(spark, os.path.join(data_root, "sf0.001"), "transactions")
+    text = plan(top_retailers_per_city(tx))
+    assert text.count("WindowGroupLimit") == 2
+    assert text.index("WindowGroupLimit") < text.index("Exchange hashpartitioning(cityid")
+
+
+def test_correction_merge_reuses_the_id_partitioning(spark, data_root):
+    from etlkit.operators.changes import merge_corrections
+
+    folder = os.path.join(data_root, "sf0.001")
+    merged, _ = merge_corrections(read_parquet_table(spark, folder, "transactions"),
+                                  read_parquet_table(spark, folder, "corrections"))
+    # One shuffle per input, both on transactionid; the join adds none.
+    executed = plan(merged)
+    assert executed.count("Exchange") == 2
+    assert executed.count("Exchange hashpartitioning(transactionid") == 2
+
+
+def test_distinct_contacts_shuffle_on_pairs_first(spark, data_root):
+    from etlkit.operators.nested import contacts_by_city
+
+    contacts = read_parquet_table(spark, os.path.join(data_root, "sf0.001"), "contacts")
+    text = plan(contacts_by_city(contacts))
+    assert "Exchange hashpartitioning(city#" in text
+    assert text.count("Exchange hashpartitioning") == 2
