@@ -90,3 +90,12 @@ def test_text_after_the_object_is_malformed(spark):
     df = spark.createDataFrame(rows, "doc_id BIGINT, body STRING")
     got = {r.doc_id: r.p for r in df.select("doc_id", json_problem(F.col("body")).alias("p")).collect()}
     assert got == {1: "malformed", 2: None, 3: "malformed", 4: "malformed", 5: "empty"}
+
+
+def test_inference_merges_field_kinds_like_json_inference(spark):
+    # Made-up documents whose fields change kind between documents.
+    rows = [(1, '{"a": 1, "b": "x", "c": 1, "d": null, "e": true}'),
+            (2, '{"a": 2.5, "b": 3, "c": 2, "e": false, "f": {"z": 1, "y": [1, 2]}}')]
+    schema = infer_json_schema(spark.createDataFrame(rows, "doc_id BIGINT, body STRING"), "body")
+    assert schema.simpleString() == (
+        "struct<a:double,b:string,c:bigint,d:string,e:boolean,f:struct<y:array<bigint>,z:bigint>>")
