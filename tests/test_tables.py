@@ -101,3 +101,16 @@ def test_cached_views(spark):
     assert spark.newSession().table("global_temp.etlkit_view").count() == len(ROWS)
     assert cached.storageLevel.useDisk and cached.storageLevel.useMemory
     cached.unpersist()
+
+
+def test_a_replayed_batch_replaces_its_own_rows(spark):
+    from etlkit.sinks.incremental import write_batch_once
+
+    ws = open_workspace(spark, "t")
+    name = ws.table("batches")
+    write_batch_once(spark.range(3).toDF("n"), name, 0)
+    write_batch_once(spark.range(5).toDF("n"), name, 1)
+    write_batch_once(spark.range(5).toDF("n"), name, 1)
+    write_batch_once(spark.range(2).toDF("n"), name, 1)
+    got = {r.batch_id: r["count"] for r in spark.table(name).groupBy("batch_id").count().collect()}
+    assert got == {0: 3, 1: 2}
