@@ -91,3 +91,17 @@ def test_first_value_and_literal_tables(spark):
     assert first_value(empty_table(spark, "s STRING"), "string") == ""
     with pytest.raises(Exception):
         literal_table(spark, [("c", "c@x", None)], "name STRING, email STRING, age INT NOT NULL")
+
+
+def test_transaction_reasons_in_check_order(spark):
+    feed = ("transactiondate STRING, transactionid BIGINT, retailerid STRING, description STRING, "
+            "amount DOUBLE, cityid INT, received_at TIMESTAMP_NTZ, source_file STRING")
+    t = dt.datetime(2021, 1, 1)
+    rows = [("2021-01-01", 1, "R1", "x", 1.0, 10, t, "f"),
+            ("bad", None, "  ", "x", None, 99, t, "f"),
+            ("2021-1-1", 2, None, "x", 2.0, None, t, "f")]
+    cities = spark.createDataFrame([(10, "A", "S", "XA")], "cityid BIGINT, city_name STRING, state_name STRING, country_code STRING")
+    got = {r.description + str(r.transactionid): r.reasons
+           for r in records.transaction_reasons(spark.createDataFrame(rows, feed), cities).collect()}
+    assert got == {"x1": [], "xNone": ["null_id", "bad_date", "null_amount", "unknown_city", "null_retailer"],
+                   "x2": ["unknown_city", "null_retailer"]}
