@@ -1,0 +1,47 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from etlkit.session import shared_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of links(a, b) can reach, as (node, component).
+
+    Works in rounds.  In each, every node links all its larger neighbours to the
+    smallest node that it knows, then all smaller ones (Kiveris et al. 2014,
+    "Connected components in MapReduce and beyond"); paths halve, so the number
+    of rounds grows with the logarithm of the longest one.  Links are summed up
+    before they are shuffled, so a node with very many neighbours does no harm.
+    Rounds end when no link has changed.  NULL ends and links of a node to
+    itself are ignored.
+    """
+    shared_root(links.sparkSession)
+    links = links.filter("a != b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    links = links.distinct().checkpoint()
+    known = None
+    while True:
+        both = links.union(links.select("high", "low")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        large = (
+            both.join(least, "node").filter("other > node").select(F.col("least").alias("low"), F.col("other").alias("high"))
+        )
+        large = large.distinct()
+        smallest = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(smallest, "high")
+        links = (
+            small.select(F.col("least").alias("low"), "high")
+            .union(small.select(F.col("least").alias("low"), F.col("low").alias("high")))
+            .filter("low != high")
+            .distinct()
+            .checkpoint()
+        )
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if state == known:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+                links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            )
+        known = state

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.llm import decontamination, exact_copies, mixing, toxicity
+from etlkit.llm import decontamination, exact_copies, jaccard_join, mixing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -34,6 +34,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by sets of three-word shingles that are equal to nine tenths."""
+    return jaccard_join.link_documents(_table(spark, folder, "documents", "doc_id", "text"), words=3, percent=90)
+
+
 def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts; the largest id of each group stays."""
     return exact_copies.find_copies(_table(spark, folder, "documents", "doc_id", "text"), keep="largest")
