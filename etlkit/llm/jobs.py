@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.llm import decontamination, exact_copies, jaccard_join, mixing, toxicity
+from etlkit.llm import decontamination, exact_copies, jaccard_join, lm_scores, mixing, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -72,3 +72,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "source", "text")
     rated = quality_weighted(docs, _table(spark, folder, "labels", "doc_id", "quality"))
     return mixing.mix_sources(rated, F.col("quality_weight"))
+
+
+def repeated_passages_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur more than once."""
+    cleaned = repeated_passages.remove_repeated(_table(spark, folder, "documents", "doc_id", "text"), length=400)
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10-probability of every document, learned from the documents outside fold 0 of 10."""
+    docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
+    return lm_scores.score_documents(docs, train=_fold(10) != 0, classes=F.col("lang")).withColumn("held_out", _fold(10) == 0)
