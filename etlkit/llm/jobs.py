@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.llm import decontamination, exact_copies, jaccard_join, lm_scores, mixing, repeated_passages, toxicity
+from etlkit.llm import (
+    decontamination,
+    exact_copies,
+    jaccard_join,
+    lm_scores,
+    main_text,
+    mixing,
+    repeated_lines,
+    repeated_passages,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -90,3 +101,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10-probability of every document, learned from the documents outside fold 0 of 10."""
     docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
     return lm_scores.score_documents(docs, train=_fold(10) != 0, classes=F.col("lang")).withColumn("held_out", _fold(10) == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = main_text.extract(_table(spark, folder, "pages", "page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return token_counts.count_by_line(_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of two lines or more that occur earlier."""
+    return repeated_lines.remove_repeated(_table(spark, folder, "documents", "doc_id", "text"), lines=2)
