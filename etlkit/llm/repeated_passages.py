@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etlkit.llm.rows import pieces, texts
@@ -172,16 +172,22 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     found = keyed.select("row_id", "text").mapInArrow(
         _find_stretches(length), "anchor long, whole long, row_id long, place long"
     )
-    kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row_id", "place")).alias("one"))
+    # Anchors and stretches that occur once are most of them, and drop out here.
+    kinds = (
+        found.groupBy("anchor", "whole")
+        .agg(F.count("*").alias("n"), F.min(F.struct("row_id", "place")).alias("one"))
+        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchor")))
+        .filter("n > 1 OR kinds > 1")
+        .checkpoint()
+    )
     size = F.col("place").bitwiseAND((1 << 20) - 1)
     start = F.shiftright("place", 20)
     copies = (
         found.join(kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"])
         .select("row_id", start.alias("a"), (start + size - 1 + length).alias("b"))
     )
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     parts = (
-        kinds.join(several, "anchor")
+        kinds.filter("kinds > 1")
         .select("anchor", "kinds", "one.row_id", "one.place")
         .join(keyed.select("row_id", F.col("text").cast("binary").alias("text")), "row_id")
         .select(
