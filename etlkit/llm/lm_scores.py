@@ -220,7 +220,7 @@ def score_documents(docs: DataFrame, train: Column, classes: Column | None = Non
     top = weighed.orderBy(F.desc("seen"), "word").limit(FREQUENT).collect()
     keyed = docs.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row_id")).alias("key"), text)
     key = keyed.schema["key"].dataType.simpleString()
-    scored = keyed.mapInArrow(_score(top, total, types), f"key {key}, scored {_SCORED_SQL}")
+    scored = keyed.mapInArrow(_score(top, total, types), f"key {key}, scored {_SCORED_SQL}").checkpoint()
     rare = scored.select("key.row_id", F.size("scored.rare").alias("many"), F.explode("scored.rare").alias("rare"))
     floor = F.log10(F.lit(total + 0.1 * (types + 1)))
     occurrences = F.size("rare.shares")
