@@ -161,7 +161,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     n1, n0 = float(totals.toxic), float(totals.clean)
     prior = PRIOR_DOCS * (F.col("toxic") + F.col("clean")) / (n1 + n0)
     one, none = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(one / (n1 + PRIOR_DOCS - one)) - F.log(none / (n0 + PRIOR_DOCS - none))
+    # One document more than there are, so that a word of all documents has finite odds.
+    odds = F.log(one / (n1 + PRIOR_DOCS + 1 - one)) - F.log(none / (n0 + PRIOR_DOCS + 1 - none))
     top = (
         counts.filter("feature != '' AND toxic > 1")
         .select("feature", (odds - ERRORS * F.sqrt(1 / one + 1 / none)).alias("odds"))
