@@ -17,15 +17,17 @@ _ASCII_SPACE = " \t\n\x0b\f\r"
 def json_problem(body: Column) -> Column:
     """Why a text is not one well-formed JSON object: 'null', 'empty' (empty or
     only white space) or 'malformed'; NULL when it is usable."""
-    parsed = F.try_parse_json(body)
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
-    # The parser stops after the first complete value, so text after the
-    # closing brace is caught by requiring the body to end with one.
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
+    # The parser stops after the first complete value.  Only a single value
+    # parses both as the one element of an array and as the value of a field.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"x":'), body, F.lit("}"))
+    ).isNotNull()
+    is_object = alone & trimmed.startswith("{") & trimmed.endswith("}")
     return (
         F.when(body.isNull(), F.lit("null"))
         .when(F.btrim(body, F.lit(_ASCII_SPACE)) == "", F.lit("empty"))
-        .when(parsed.isNull() | ~looks_like_object, F.lit("malformed"))
+        .when(~is_object, F.lit("malformed"))
     )
 
 
@@ -36,13 +38,23 @@ def is_json_object(body: Column) -> Column:
 # Variant schema names that differ from what JSON schema inference produces:
 # integers are BIGINT either way, but fractions become DOUBLE, values seen only
 # as null become STRING, and fields whose kinds disagree become STRING.
-_VARIANT_TO_JSON = [
-    (re.compile(r"\bOBJECT<"), "STRUCT<"),
-    (re.compile(r"\bDECIMAL\(\d+,\s*\d+\)"), "DOUBLE"),
-    (re.compile(r"\b(FLOAT|DOUBLE)\b"), "DOUBLE"),
-    (re.compile(r"\b(TINYINT|SMALLINT|INT|INTEGER)\b"), "BIGINT"),
-    (re.compile(r"\b(VOID|VARIANT)\b"), "STRING"),
-]
+_VARIANT_TO_JSON = {
+    "OBJECT": "STRUCT",
+    "DECIMAL": "DOUBLE",
+    "FLOAT": "DOUBLE",
+    "TINYINT": "BIGINT",
+    "SMALLINT": "BIGINT",
+    "INT": "BIGINT",
+    "VOID": "STRING",
+    "VARIANT": "STRING",
+}
+# A quoted field name, or a type: first of all, after a field's colon or as an array's element.
+_TYPE = re.compile(r"`(?:[^`]|``)*`|(?:^|(?<=: )|(?<=ARRAY<))([A-Z]+)(?:\(\d+,\s*\d+\))?")
+
+
+def json_type_text(variant_schema: str) -> str:
+    """A variant schema in the type names of JSON schema inference; field names stay as they are."""
+    return _TYPE.sub(lambda m: _VARIANT_TO_JSON.get(m[1], m[1]) if m[1] else m[0], variant_schema)
 
 
 def infer_json_schema(df: DataFrame, body: str) -> T.StructType:
@@ -62,7 +74,4 @@ def infer_json_schema(df: DataFrame, body: str) -> T.StructType:
     text = row["s"] if row is not None else None
     if not text or not text.startswith("OBJECT<"):
         return T.StructType([])
-    for pattern, replacement in _VARIANT_TO_JSON:
-        text = pattern.sub(replacement, text)
-    parsed = T._parse_datatype_string(text)
-    return parsed
+    return T._parse_datatype_string(json_type_text(text))

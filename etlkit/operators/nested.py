@@ -64,39 +64,32 @@ def parse_documents(df: DataFrame, body: str, schema: T.StructType | None = None
     return df.withColumn("_doc", parsed)
 
 
-def _field(schema: T.StructType, path: str, name: str) -> Column:
-    return F.col(f"{path}.{name}") if name in schema.fieldNames() else F.lit(None).cast("string")
+def _activities(body: Column) -> Column:
+    """The object elements of a document's 'activities' array, as variants;
+    NULL for unusable documents and where 'activities' is no array."""
+    document = F.when(is_json_object(body), F.try_parse_json(body))
+    elements = F.try_variant_get(document, "$.activities", "array<variant>")
+    return F.filter(elements, lambda a: F.schema_of_variant(a).startswith("OBJECT"))
 
 
-def _activity_fields(schema: T.StructType) -> T.StructType:
-    if "activities" not in schema.fieldNames():
-        return T.StructType([])
-    element = schema["activities"].dataType
-    if isinstance(element, T.ArrayType) and isinstance(element.elementType, T.StructType):
-        return element.elementType
-    return T.StructType([])
+def _text(value: Column, field: str) -> Column:
+    return F.try_variant_get(value, f"$.{field}", "string")
 
 
-def flatten_activities(docs: DataFrame, body: str = "body", keep: list[str] = (),
-                       schema: T.StructType | None = None) -> DataFrame:
+def flatten_activities(docs: DataFrame, body: str = "body", keep: list[str] = ()) -> DataFrame:
     """One row per object element of each document's 'activities' array:
-    (keep..., name, activity_type, activity_name)."""
-    parsed = parse_documents(docs, body, schema)
-    top = parsed.schema["_doc"].dataType
-    element = _activity_fields(top)
-    if not element.fields:
-        return parsed.select(*keep, *[F.lit(None).cast("string").alias(c)
-                                      for c in ("name", "activity_type", "activity_name")]).limit(0)
-    rows = parsed.select(
+    (keep..., name, activity_type, activity_name).  Each document is read on
+    its own, so one of an odd shape does not change the others' rows."""
+    rows = docs.select(
         *keep,
-        _field(top, "_doc", "name").alias("name"),
-        F.explode("_doc.activities").alias("_a"),
-    ).where(F.col("_a").isNotNull())
+        _text(F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body))), "name").alias("name"),
+        F.explode(_activities(F.col(body))).alias("_a"),
+    )
     return rows.select(
         *keep,
         "name",
-        _field(element, "_a", "type").alias("activity_type"),
-        _field(element, "_a", "name").alias("activity_name"),
+        _text(F.col("_a"), "type").alias("activity_type"),
+        _text(F.col("_a"), "name").alias("activity_name"),
     )
 
 
@@ -106,14 +99,8 @@ def activity_type_counts(docs: DataFrame, body: str = "body", key: str = "doc_id
     Documents are parsed first and only (key, types) is carried through the
     de-duplication of copied documents, so the shuffle moves ids and short
     strings rather than whole bodies."""
-    parsed = parse_documents(docs, body)
-    element = _activity_fields(parsed.schema["_doc"].dataType)
-    types = F.transform(
-        F.filter(F.col("_doc.activities"), lambda a: a.isNotNull()),
-        lambda a: F.lower(a["type"]) if "type" in element.fieldNames() else F.lit(None).cast("string"),
-    ) if element.fields else F.array().cast("array<string>")
-    slim = parsed.select(key, types.alias("_types"))
-    unique = one_per_key(slim, [key])
+    types = F.transform(_activities(F.col(body)), lambda a: F.lower(_text(a, "type")))
+    unique = one_per_key(docs.select(key, types.alias("_types")), [key])
     rows = unique.select(key, F.explode("_types").alias("activity_type"))
     # Per (type, document) first, then per type with a map-side partial
     # step, so a common type is never gathered into one task.

@@ -119,10 +119,8 @@ def transaction_reasons(transactions: DataFrame, cities: DataFrame) -> DataFrame
     City ids are checked with a left join against the distinct city ids; the
     city table is small by nature, and the join falls back to a shuffle join
     when it is not."""
-    from etlkit.operators.joins import join_dimension
-
     known = cities.select(F.col("cityid").cast("int").alias("_known_city")).distinct()
-    rows = join_dimension(transactions, known, F.col("cityid") == F.col("_known_city"), "left")
+    rows = transactions.join(known, F.col("cityid") == F.col("_known_city"), "left")
     out = rows.withColumn(
         "reasons",
         reasons(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from etlkit.functions.dates import lenient_sale_day, year_month
 from etlkit.operators import sales
-from etlkit.operators.joins import join_dimension
 from etlkit.sinks.incremental import overwrite_partitions, read_folder_if_present
 
 DAILY_SCHEMA = "cityid INT, total_sales_amount DOUBLE, total_transactions BIGINT, sale_day DATE"
@@ -28,7 +27,7 @@ def refresh_daily_sales(all_rows: DataFrame, new_rows: DataFrame, path: str) ->
     are broadcast when their count is proven small."""
     touched = new_rows.select(lenient_sale_day(F.col("transactiondate")).alias("_day")).distinct()
     rows = all_rows.withColumn("_row_day", lenient_sale_day(F.col("transactiondate")))
-    affected = join_dimension(rows, touched, F.col("_row_day").eqNullSafe(F.col("_day")), "left_semi")
+    affected = rows.join(touched, F.col("_row_day").eqNullSafe(F.col("_day")), "left_semi")
     overwrite_partitions(daily_city_sales(affected.drop("_row_day")), path, ["sale_day"])
 
 

@@ -24,7 +24,7 @@ BATCH_SIZE = 5_000
 def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Sequence[str],
                        batch_size: int, adapt: Adapt | None, max_connections: int | None) -> None:
     cols = list(columns)
-    if max_connections is not None and df.rdd.getNumPartitions() > max_connections:
+    if max_connections is not None:
         # One connection per task: merge partitions (without a shuffle) so
         # that at most max_connections tasks write at the same time.
         df = df.coalesce(max_connections)

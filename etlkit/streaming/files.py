@@ -185,10 +185,9 @@ def late_sales_by_day(spark: SparkSession, folder: str, table: str, checkpoint:
 
 
 def flatten_activities(spark: SparkSession, folder: str, table: str, quarantine_table: str,
-                       checkpoint: str, schema=None) -> None:
+                       checkpoint: str) -> None:
     """One row per activity of each arriving JSON document; NULL, empty and
-    malformed documents go to a quarantine table.  Documents are parsed with
-    one schema given up front (a stream cannot be scanned in advance)."""
+    malformed documents go to a quarantine table."""
     from etlkit.functions.json import json_problem
     from etlkit.operators.nested import flatten_activities as flatten
 
@@ -197,7 +196,7 @@ def flatten_activities(spark: SparkSession, folder: str, table: str, quarantine_
     def split(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", json_problem(F.col("body")))
         good = checked.where(F.col("reason").isNull()).drop("reason")
-        rows = flatten(good, "body", keep=["doc_id"], schema=schema)
+        rows = flatten(good, "body", keep=["doc_id"])
         write_batch_once(rows.select("doc_id", "name", "activity_type", "activity_name"), table, batch_id)
         write_batch_once(checked.where(F.col("reason").isNotNull()), quarantine_table, batch_id)
 

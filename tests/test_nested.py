@@ -99,3 +99,31 @@ def test_inference_merges_field_kinds_like_json_inference(spark):
     schema = infer_json_schema(spark.createDataFrame(rows, "doc_id BIGINT, body STRING"), "body")
     assert schema.simpleString() == (
         "struct<a:double,b:string,c:bigint,d:string,e:boolean,f:struct<y:array<bigint>,z:bigint>>")
+
+
+def test_documents_of_odd_shape_leave_the_others_alone(spark):
+    # Made-up documents: activities that are text, and elements that are no objects.
+    bodies = [
+        '{"name": "Ann", "activities": [{"type": "run", "name": "park"}, "none", 3, null]}',
+        '{"name": "Bob", "activities": "none"}',
+        '{"name": "Cay", "activities": [{"type": "swim"}]}',
+        '{"name": "Dan", "activities": []} {"name": "Eve"}',
+    ]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    rows = sorted(tuple(r) for r in nested.flatten_activities(docs).collect())
+    assert rows == [("Ann", "run", "park"), ("Cay", "swim", None)]
+    counts = {r.activity_type: (r.activity_count, r.doc_count) for r in nested.activity_type_counts(docs).collect()}
+    assert counts == {"run": (1, 1), "swim": (1, 1)}
+
+
+def test_field_names_that_look_like_types_keep_their_values(spark):
+    docs = spark.createDataFrame([('{"INT": 5, "FLOAT": 1.5}',)], "body string")
+    assert nested.parse_json_column(docs, "body", []).first().asDict() == {"FLOAT": 1.5, "INT": 5}
+
+
+def test_two_objects_in_one_text_are_malformed(spark):
+    from etlkit.functions.json import json_problem
+
+    bodies = ['{"a":1}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1},"y":{"b":2}', " {} ", "", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(json_problem(F.col("body"))).collect()
+    assert [r[0] for r in rows] == [None, "malformed", "malformed", "malformed", None, "empty", "null"]
