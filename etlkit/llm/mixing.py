@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from etlkit.session import shared_root
 
-WORDS = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 SLICE_ROWS = 4000
 
 
@@ -74,7 +74,7 @@ def mix_sources(
     sized = docs.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.size(F.array_remove(F.split("text", SPACE), "")), F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform) / quality).alias("key"),
     ).checkpoint()
     sources = _targets(
