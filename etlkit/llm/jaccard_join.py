@@ -12,6 +12,10 @@ one index entry, but where sets are small a segment holds so few shingles that
 strangers share it.  There, half as many segments are indexed with all variants
 that lack one shingle, which bears two differences per segment.
 
+Sets without a shingle in a segment would all agree there.  So a band has some
+spare segments: close sets then agree in more segments than the usual set has
+empty ones, and only sets with more empty ones than that index them.
+
 Sets that agree in a segment form candidate clusters.  All sets of a cluster are
 compared exactly, by counting common shingles with matrix products.  Clusters of
 any size are cut into blocks of bounded size, and a task compares two blocks.
@@ -20,6 +24,7 @@ Only a spanning forest of the links leaves a task, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +38,8 @@ from etlkit.llm.rows import pieces, texts
 from etlkit.llm.shingles import mix, shingle_set
 from etlkit.session import shared_root
 
-#: Segments with fewer shingles than this, on average, are indexed with one shingle left out.
-SPARSE_SEGMENT = 4.0
+#: What it costs to index a set's empty segments, in index entries.
+EMPTY_COST = 2000.0
 #: Shingles in a block of a cluster.
 BLOCK_SHINGLES = 500_000
 COLUMNS = 4096
@@ -54,25 +59,45 @@ def _most_apart(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
+@lru_cache(maxsize=1024)
+def _allocation(band: int, percent: int) -> tuple[int, int, int]:
+    """The cheapest (differences that a segment bears, segments, spare ones among them) for a band."""
+    least, upper, top = (int(e) for e in _bands(percent)[band : band + 3])
+    apart = _most_apart(upper - 1 + top - 1, percent)
+    plans = []
+    for bears in (0, 1):
+        needed = apart // (bears + 1) + 1
+        for margin in range(5):
+            spare, thin = 0, 0.0
+            for _ in range(20):
+                load = least / (needed + spare)
+                thin = (needed + spare) * math.exp(-load) * (1 + bears * load)
+                spare = min(needed, math.ceil(thin + margin * math.sqrt(thin)) if margin else 0)
+            exceeds = math.erfc((spare + 0.5 - thin) / math.sqrt(2 * thin + 1e-9)) / 2
+            plans.append((needed + spare + bears * least + EMPTY_COST * exceeds, bears, needed + spare, spare))
+    return min(plans)[1:]
+
+
 def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of a sorted set of shingles; sets that are close enough share one."""
     n, edges = len(shingles), _bands(percent)
     own = int(np.searchsorted(edges, n, "right")) - 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
+    hashes = mix(shingles + np.uint64(1))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
     entries = []
     for band in (own, own - 1) if own else (own,):
-        apart = _most_apart(2 * int(edges[band + 2] - 1), percent)
-        sparse = edges[band] < SPARSE_SEGMENT * (apart + 1)
-        segments = (apart + 2) // 2 if sparse else apart + 1
+        bears, segments, spare = _allocation(band, percent)
         # Shingles are sorted hashes, so those of a segment stand together.
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         ends = np.searchsorted(segment, np.arange(segments + 1).astype(np.uint64))
-        content = sums[ends[1:]] - sums[ends[:-1]]
+        content, held = sums[ends[1:]] - sums[ends[:-1]], np.diff(ends)
         place = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
-        entries.append(mix(content ^ place))
-        if sparse:
+        # More than spare segments of close sets agree, up to the differences that each bears.
+        empty_too = np.count_nonzero(held <= bears) > spare
+        entries.append(mix(content ^ place)[(held > 0) | empty_too])
+        if bears:
             at = segment.astype(np.int64)
-            entries.append(mix((content[at] - mix(shingles + np.uint64(1))) ^ place[at]))
+            entries.append(mix((content[at] - hashes) ^ place[at])[(held[at] > 1) | empty_too])
     return np.concatenate(entries)
 
 

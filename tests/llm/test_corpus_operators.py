@@ -91,6 +91,19 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_close_sets_share_an_index_entry(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(3000):
+        n = int(rng.integers(1, rng.choice([4, 30, 300])))
+        common = rng.integers(0, 1 << 64, n, np.uint64)
+        # As many shingles of their own as the limit allows, dealt at random.
+        own = rng.integers(0, 1 << 64, n * (100 - percent) // percent, np.uint64)
+        cut = int(rng.integers(0, len(own) + 1))
+        a, b = (np.unique(np.concatenate([common, o])) for o in (own[:cut], own[cut:]))
+        assert np.intersect1d(jaccard_join.index_entries(a, percent), jaccard_join.index_entries(b, percent)).size
+
+
 def test_repeated_passages_match_all_strings(docs, rows):
     length = 24
     seen = Counter()
