@@ -15,20 +15,21 @@ logistic curve turns the result into a probability.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etlkit.llm.rows import packed, pieces
 
-WORD = regex.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: Bounds of what training gathers: labelled documents, and features of the model.
 TRAINING_DOCS = 50_000
@@ -37,13 +38,16 @@ FEATURES = 20_000
 #: exceeds the logarithm of the number of documents, over CHANCE: more documents hold more features that stand out
 #: by chance.
 PRIOR_DOCS, ERRORS, CHANCE = 30.0, 2.0, 3.2
+#: Words whose features or weights a task keeps at hand.
+REMEMBERED = 200_000
 #: What a word without weight takes from a segment.
 DROP = 0.05
 
 
-def features(word: str) -> list[str]:
+@lru_cache(maxsize=REMEMBERED)
+def features(word: str) -> tuple[str, ...]:
     """The word itself and its beginnings, which end in *."""
-    return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
+    return (word, *(word[:n] + "*" for n in STEMS if len(word) >= n))
 
 
 def segments(weights: list[tuple[int, float]], drop: float = DROP) -> list[tuple[float, int, int]]:
@@ -71,6 +75,24 @@ def segments(weights: list[tuple[int, float]], drop: float = DROP) -> list[tuple
     return [(after - before, first, last) for before, after, first, last, _ in found]
 
 
+class WordWeights(dict):
+    """Weights of words, worked out when first asked for; the longest feature that training knows speaks for a word."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        own = [self.weights[f] for f in (word, *features(word)[:0:-1]) if f in self.weights]
+        self[word] = own[0] if own else 0.0
+        return self[word]
+
+    def look_up(self, words: list[str]) -> list[float]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return list(map(self.__getitem__, words))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Feature weights, the extreme-value location and scale, and the logistic curve."""
@@ -81,20 +103,15 @@ class ToxicityModel:
     curve: tuple[float, float] = (-3.0, 1.0)
 
     @cached_property
-    def heads(self) -> frozenset[str]:
-        """How words that can have a weight begin."""
-        return frozenset(f[: STEMS[0]] for f in self.weights)
+    def of_words(self) -> WordWeights:
+        """The weight of every word."""
+        return WordWeights(self.weights)
 
     def passages(self, text: str) -> tuple[int, list[tuple[float, int, int]]]:
         """Number of words and maximal segments of a text."""
-        words, weights, heads = WORD.findall(text.lower()), self.weights, self.heads
-        found = []
-        for i in [i for i, w in enumerate(words) if w[: STEMS[0]] in heads]:
-            # The longest feature that training knows speaks for the word.
-            own = [weights[f] for f in (words[i], *features(words[i])[:0:-1]) if f in weights]
-            if own:
-                found.append((i, own[0]))
-        return len(words), segments(found)
+        words = WORD.findall(text.lower())
+        weights = self.of_words.look_up(words)
+        return len(words), segments([(i, weights[i]) for i in compress(count(), weights)])
 
     def surprise(self, n_words: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Totals of segments in units of what clean texts of that length reach by chance."""
@@ -116,7 +133,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            seen[toxic].update({f for w in set(WORD.findall((text or "").lower())) for f in features(w)})
+            seen[toxic].update(set(chain.from_iterable(map(features, set(WORD.findall((text or "").lower()))))))
             seen[toxic][""] += 1  # documents
         if len(seen[0]) + len(seen[1]) > 500_000:
             yield rows()
