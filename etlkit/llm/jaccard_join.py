@@ -40,9 +40,9 @@ from etlkit.session import shared_root
 
 #: What it costs to index a set's empty segments, in index entries.
 EMPTY_COST = 2000.0
-#: Shingles in a block of a cluster.
-BLOCK_SHINGLES = 500_000
-COLUMNS = 4096
+#: Shingles in a block of a cluster, where each set counts as SET_COST more: counts are kept for every two sets.
+BLOCK_SHINGLES, SET_COST = 500_000, 50
+COLUMNS = 2048
 
 
 @lru_cache(maxsize=64)
@@ -189,15 +189,15 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def _forest(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets that are close enough, one less than each component has sets."""
-    size = np.array([len(s) for s in sets], np.float32)
-    common = common_counts(sets).astype(np.float64)
-    near = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+    size = np.array([len(s) for s in sets], np.int64)
+    common = common_counts(sets)
     todo, links = set(range(len(sets))), []
     while todo:
         reached = [todo.pop()]
         while reached:
             at = reached.pop()
-            new = todo.intersection(np.flatnonzero(near[at]).tolist())
+            near = (100 + percent) * common[at].astype(np.int64) >= percent * (size[at] + size)
+            new = todo.intersection(np.flatnonzero(near).tolist())
             todo -= new
             links += [(names[at], names[x]) for x in new]
             reached += new
@@ -258,7 +258,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     members = clusters.withColumnRenamed("node", "set_id").join(sets, "set_id")
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+        F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks")
     )
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
