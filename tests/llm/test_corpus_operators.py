@@ -24,6 +24,7 @@ from etlkit.llm import (
     token_counts,
     toxicity,
 )
+from etlkit.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, score double"
 
@@ -91,6 +92,17 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_components_of_paths_and_stars(spark):
+    path = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(200, 260)]
+    links = [*path, *star, *path[:5], (5, 5), (None, 3), (160, 150), (1, 300)]
+    random.Random(1).shuffle(links)
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(6)).collect()
+    assert len(found) == len({r.node for r in found})
+    expected = dict.fromkeys(range(100, 161), 100) | dict.fromkeys([7, *range(200, 260)], 7) | {1: 1, 300: 1}
+    assert {r.node: r.component for r in found} == expected
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_close_sets_share_an_index_entry(percent):
     rng = np.random.default_rng(percent)
