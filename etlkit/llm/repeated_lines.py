@@ -71,7 +71,8 @@ def remove_repeated(docs: DataFrame, lines: int = 2) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("text").alias("same")).alias("key")
     keyed = docs.select(key, F.col("text").cast("string").alias("text"))
     kind = keyed.schema["key"].dataType.simpleString()
-    windows = keyed.mapInArrow(_windows(lines), f"print long, window long, key {kind}, lines array<long>")
+    # Read three times below, and costlier to make than to keep.
+    windows = keyed.mapInArrow(_windows(lines), f"print long, window long, key {kind}, lines array<long>").checkpoint()
     shared = windows.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
     near = windows.join(shared, "print")
     place = F.struct("key", "lines")
