@@ -9,6 +9,7 @@ occurrence of a run stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,27 +22,37 @@ from etlkit.llm.shingles import mix, running_hash
 from etlkit.session import shared_root
 
 
+#: What a line holds between the white space around it; blank lines have nothing.
+LINE = re.compile(rb"\S(?:[^\n]*\S)?")
+
+
 def _windows(lines: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
         for batch in pieces(batches):
-            prints, windows, owner, place = [], [], [], []
+            prints, windows, places, owner = [none], [none], [none], [none]
             for i, text in enumerate(texts(batch)):
-                own = [(n, line.strip()) for n, line in enumerate(text.split(b"\n"))]
-                own = [(n, line) for n, line in own if line]
-                if len(own) < lines:
+                spans = np.array([m.span() for m in LINE.finditer(text)], np.int64)
+                if len(spans) < lines:
                     continue
-                hashes = np.array([(s[-1] + np.uint64(len(s))) for s in (running_hash(line)[0] for _, line in own)], np.uint64)
-                view = np.lib.stride_tricks.sliding_window_view(mix(hashes), lines)
+                start, end = spans.T
+                sums, down = running_hash(text)
+                hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+                view = np.lib.stride_tricks.sliding_window_view(hashes, lines)
                 total = np.zeros(len(view), np.uint64)
                 for k in range(lines):
                     total = mix(total + view[:, k])
-                prints.append(view.min(axis=1))
-                windows.append(total)
-                owner += [i] * len(view)
-                place += [[n for n, _ in own[k : k + lines]] for k in range(len(view))]
-            join = lambda parts: pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64))
-            columns = [join(prints), join(windows), batch.column(0).take(pa.array(owner, pa.int64()))]
-            yield pa.record_batch([*columns, pa.array(place, pa.list_(pa.int64()))], names=["print", "window", "key", "lines"])
+                number = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), start)
+                prints.append(view.min(axis=1).astype(np.int64))
+                windows.append(total.astype(np.int64))
+                places.append(np.lib.stride_tricks.sliding_window_view(number, lines).ravel())
+                owner.append(np.full(len(view), i))
+            prints, windows, places, owner = map(np.concatenate, (prints, windows, places, owner))
+            ends = pa.array(np.arange(len(owner) + 1, dtype=np.int32) * lines, pa.int32())
+            yield pa.record_batch(
+                [pa.array(prints), pa.array(windows), batch.column(0).take(pa.array(owner)), pa.ListArray.from_arrays(ends, pa.array(places))],
+                names=["print", "window", "key", "lines"],
+            )
 
     return run
 
