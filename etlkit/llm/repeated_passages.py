@@ -18,7 +18,9 @@ counted by hash across the cluster instead of in one task.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,15 +82,22 @@ def _find_stretches(length: int):
 
 
 def repeated_strings(parts: list[bytes], length: int) -> list[np.ndarray]:
-    """Which strings of length bytes, by start, occur more than once in the parts together."""
-    places = [(i, at) for i, part in enumerate(parts) for at in range(len(part) - length + 1)]
-    strings = [parts[i][at : at + length] for i, at in places]
-    order = sorted(range(len(places)), key=strings.__getitem__)
+    """Which strings of length bytes, by start, occur more than once in the parts together.
+
+    Suffixes are ordered one first pair of bytes after the other, so that few
+    strings are in memory at once.
+    """
+    buckets = defaultdict(list)
+    for i, part in enumerate(parts):
+        for at in range(len(part) - length + 1):
+            buckets[part[at : at + min(2, length)]].append((i, at))
     marks = [np.zeros(max(0, len(part) - length + 1), bool) for part in parts]
-    for before, after in zip(order, order[1:], strict=False):
-        if strings[before] == strings[after]:
-            for i, at in (places[before], places[after]):
-                marks[i][at] = True
+    for places in buckets.values():
+        order = sorted((parts[i][at : at + length], i, at) for i, at in places)
+        for before, after in pairwise(order):
+            if before[0] == after[0]:
+                for _, i, at in (before, after):
+                    marks[i][at] = True
     return marks
 
 
