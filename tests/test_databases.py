@@ -152,3 +152,16 @@ def test_insert_with_a_connection_cap(spark, folder):
     dbapi.insert_partitions(df, connect, "T", batch_size=4, adapt=as_text, max_connections=2)
     with sqlite3.connect(path) as conn:
         assert conn.execute("SELECT count(*) FROM T").fetchone()[0] == len(ROWS)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_rows_after_a_mark_do_not_depend_on_the_time_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = [dt.datetime(2024, 3, 10, hour, 30) for hour in range(0, 24, 3)]
+        rows = spark.createDataFrame([(t,) for t in times], "at TIMESTAMP_NTZ")
+        found = database_jobs.newer_than(rows, "at", times[3]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r["at"] for r in found) == times[4:]
