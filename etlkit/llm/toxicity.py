@@ -34,10 +34,10 @@ STEMS = (4, 5, 6)
 #: Bounds of what training gathers: labelled documents, and features of the model.
 TRAINING_DOCS = 50_000
 FEATURES = 20_000
-#: What the prior weighs, in documents.  A feature counts with its log-odds less ERRORS standard errors, if that
-#: exceeds the logarithm of the number of documents, over CHANCE: more documents hold more features that stand out
-#: by chance.
-PRIOR_DOCS, ERRORS, CHANCE = 30.0, 2.0, 3.2
+#: What the prior weighs, in documents.  A feature counts with its log-odds less ERRORS standard errors, if that is
+#: LEAST_ODDS at least.  The limit is the same for any number of documents, so words that clean documents of a
+#: language hold too still count; what they add by chance is part of what clean texts reach.
+PRIOR_DOCS, ERRORS, LEAST_ODDS = 30.0, 2.0, 1.0
 #: Words whose features or weights a task keeps at hand.
 REMEMBERED = 200_000
 #: What a word without weight takes from a segment.
@@ -183,7 +183,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     top = (
         counts.filter("feature != '' AND toxic > 1")
         .select("feature", (odds - ERRORS * F.sqrt(1 / one + 1 / none)).alias("odds"))
-        .filter(F.col("odds") >= float(np.log(n1 + n0)) / CHANCE)
+        .filter(F.col("odds") >= LEAST_ODDS)
         .orderBy(F.desc("odds"), "feature")
         .limit(FEATURES)
     )

@@ -234,6 +234,28 @@ def test_toxicity_learns_words_and_word_beginnings(spark):
     assert scores[600] < 0.5 and scores[601] < 0.5
 
 
+def test_toxicity_uses_words_that_clean_documents_hold_too(spark):
+    rng = random.Random(6)
+    rows, labels = [], []
+    for i in range(3000):
+        toxic = i % 10 == 0
+        words = rng.choices([f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)], k=60)
+        if toxic and i % 50:
+            words[10:12] = ["badword", "vilething"]
+        elif toxic:  # A rarer language, whose word for it occurs once in many clean documents.
+            words[10:16] = ["grimble"] * 6
+        elif i % 50 == 1:
+            words[10] = "grimble"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int").filter("doc_id % 3 != 0"))
+    held = {r.doc.doc_id: r.score >= 0.5 for r in toxicity.score(docs, model).collect() if r.doc.doc_id % 3 == 0}
+    rare = [found for i, found in held.items() if i % 50 == 0]
+    assert sum(rare) >= 0.9 * len(rare)
+    assert sum(found for i, found in held.items() if i % 10) <= 0.01 * len(held)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_copies.find_copies(none).count() == 0
