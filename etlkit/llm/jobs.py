@@ -115,5 +115,5 @@ def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without runs of two lines or more that occur earlier."""
-    return repeated_lines.remove_repeated(_table(spark, folder, "documents", "doc_id", "text"), lines=2)
+    """Every document without lines that occur earlier, alone or in runs."""
+    return repeated_lines.remove_repeated(_table(spark, folder, "documents", "doc_id", "text"), lines=1)

@@ -84,8 +84,10 @@ def remove_repeated(docs: DataFrame, lines: int = 2) -> DataFrame:
     kind = keyed.schema["key"].dataType.simpleString()
     # Read three times below, and costlier to make than to keep.
     windows = keyed.mapInArrow(_windows(lines), f"print long, window long, key {kind}, lines array<long>").checkpoint()
-    shared = windows.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
-    near = windows.join(shared, "print")
+    near = windows
+    if lines > 1:  # The fingerprint of a single line is the line.
+        shared = windows.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print")
+        near = windows.join(shared, "print")
     place = F.struct("key", "lines")
     firsts = near.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1")
     later = near.join(firsts.select("window", "first"), "window").filter(place != F.col("first"))

@@ -16,6 +16,7 @@ from etlkit.llm import (
     decontamination,
     exact_copies,
     jaccard_join,
+    jobs,
     lm_scores,
     main_text,
     mixing,
@@ -197,6 +198,13 @@ def test_later_runs_of_lines_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "x\ny\nb", 3: "a\nz", 4: "", 5: "", 6: "p\nq\n"}
 
 
+def test_single_lines_that_occur_earlier_go(spark, folder):
+    rows = [(1, "a\nb"), (2, "b"), (3, "x\n b \ny"), (4, "c\n\nc"), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: (r.text, r.n_removed) for r in jobs.repeated_lines_removed(spark, folder).collect()}
+    assert found == {1: ("a\nb", 0), 2: ("", 1), 3: ("x\ny", 1), 4: ("c\n", 1), 5: ("", 0)}
+
+
 def test_tokens_of_lines_add_up(docs, rows):
     for r in token_counts.count_by_line(docs).collect():
         assert sum(r.line_tokens) == r.n_tokens and (r.n_tokens > 0) == bool(rows[r.doc_id][1])
