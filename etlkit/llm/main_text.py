@@ -5,12 +5,18 @@ it can: menus, footers, forms and other parts named by their tag or class go, as
 do blocks made mostly of links; blocks of an article stay, and so do long
 blocks with many stop words.  The second pass gives each block that is still
 open, mostly short ones, the label of the nearest decided neighbours.
+
+Classes often describe the layout around an article.  So the name of an element
+that holds an article counts only if the page has a long text in an article
+under fewer such names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -23,9 +29,9 @@ INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q
 SILENT = frozenset("script style noscript template title textarea select option button svg iframe object canvas".split())
 ASIDE = frozenset("nav footer header aside form menu dialog".split())
 BODY = frozenset("article main".split())
-#: Words in a class or id that name parts beside the article.
+#: Words in a class or id that name parts beside the article; "has-sidebar" names no sidebar.
 ASIDE_NAMES = regex.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
+    r"(?:^|[\s_-])(?<!\b(?:has|no|with|without)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     regex.IGNORECASE,
 )
@@ -40,20 +46,48 @@ LINK_SHARE, LONG_WORDS, STOP_SHARE = 0.5, 12, 0.15
 WORD = regex.compile(r"\w+")
 
 
+@dataclass(eq=False)
+class Named:
+    """An element whose class or id names a part beside the article, and how many such elements it makes with those around."""
+
+    outer: Named | None
+    depth: int
+    holds_article: bool = False
+
+
+class Element(NamedTuple):
+    """An open element, with what it has from those around it."""
+
+    tag: str
+    aside: bool = False
+    article: bool = False
+    named: Named | None = None
+    silent: bool = False
+
+
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    place: Element
+
+    def mostly_links(self) -> bool:
+        return self.linked > LINK_SHARE * len(self.text)
+
+
 class Blocks(HTMLParser):
-    """Collects the blocks of a page as [text, characters in links, verdict or None]."""
+    """Collects the blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool | None]] = []
-        self.open: list[tuple[str, bool | None, bool]] = []  # tag, verdict, silent
+        self.found: list[Block] = []
+        self.open: list[Element] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.linked, self.open[-1][1] if self.open else None))
+            self.found.append(Block(text, self.linked, self.open[-1] if self.open else Element("")))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -63,39 +97,57 @@ class Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-            if tag == "p" and any(o[0] == "p" for o in self.open):
+            if tag == "p" and any(o.tag == "p" for o in self.open):
                 self.handle_endtag("p")
-        verdict, silent = self.open[-1][1:] if self.open else (None, False)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        around = self.open[-1] if self.open else Element("")
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        if tag in ASIDE and not (tag == "header" and verdict) or hidden or named and ASIDE_NAMES.search(named):
-            verdict = False
-        elif tag in BODY and verdict is None:
-            verdict = True
-        self.open.append((tag, verdict, silent or tag in SILENT))
+        aside = around.aside or hidden or tag in ASIDE and not (tag == "header" and around.article)
+        named = around.named
+        if names and tag not in ("html", "body") and ASIDE_NAMES.search(names):
+            named = Named(named, named.depth + 1 if named else 1)
+        if tag in BODY and not aside:
+            holder = named
+            while holder and not holder.holds_article:
+                holder.holds_article = True
+                holder = holder.outer
+        self.open.append(Element(tag, aside, around.article or tag in BODY, named, around.silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][2]:
+        if self.open and self.open[-1].silent:
             return
         self.parts.append(data)
-        if any(o[0] == "a" for o in self.open):
+        if any(o.tag == "a" for o in self.open):
             self.linked += len(data.strip())
 
 
-def _decide(text: str, linked: int, verdict: bool | None) -> bool | None:
-    if verdict is not None:
-        return verdict
-    if linked > LINK_SHARE * len(text):
+def _names_around(blocks: list[Block]) -> int:
+    """Under how many names the page's article lies: the fewest around a long text in an article, or else around any."""
+    found = [
+        (len(WORD.findall(b.text)) < LONG_WORDS, b.place.named.depth if b.place.named else 0)
+        for b in blocks
+        if b.place.article and not b.place.aside and not b.mostly_links() and (not b.place.named or b.place.named.holds_article)
+    ]
+    return min(found, default=(True, 0))[1]
+
+
+def _decide(block: Block, names_around: int) -> bool | None:
+    place = block.place
+    if place.aside or place.named and not (place.named.holds_article and place.named.depth <= names_around):
+        return False
+    if place.article:
+        return True
+    if block.mostly_links():
         return False
-    words = WORD.findall(text.lower())
+    words = WORD.findall(block.text.lower())
     if len(words) < LONG_WORDS:
         return None
     return sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) or None
@@ -107,7 +159,8 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    labels = [_decide(*b) for b in page.found]
+    names_around = _names_around(page.found)
+    labels = [_decide(b, names_around) for b in page.found]
     before, after, last = [], [], None
     for i, label in enumerate(labels):
         last = i if label is not None else last
@@ -121,7 +174,7 @@ def main_text(html: str | None) -> str:
         around = [(abs(i - j), not labels[j], j) for j in (near, far) if j is not None]
         # Of two neighbours equally near, one that stays decides; without any decided block all stay.
         if not around or labels[min(around)[2]]:
-            kept.append(page.found[i][0])
+            kept.append(page.found[i].text)
     return " ".join(kept)
 
 

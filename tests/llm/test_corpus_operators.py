@@ -222,6 +222,24 @@ def test_main_text_leaves_everything_beside_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+LONG = "This is the text of the article and it has more than enough words to be a long one."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="home has-sidebar"><article>{}</article></body>',
+        '<html class="no-banner"><body id="menu"><p>{}</p></body></html>',
+        '<div class="sidebar-left"><main>{}<div class="comments"><article>me too</article></div></main></div>',
+        '<main class="widget">{}</main><div class="related"><aside>see also</aside></div>',
+        '<article>{}</article><div class="related"><article>another article</article></div>',
+        '<div class="has-sidebar"><p>{}</p><div class="sidebar">beside</div></div>',
+    ],
+)
+def test_names_of_the_layout_do_not_hide_the_article(page):
+    assert main_text.main_text(page.format(LONG)) == LONG
+
+
 def test_toxicity_learns_words_and_word_beginnings(spark):
     rng = random.Random(5)
     rows, labels = [], []
