@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides what
 it can: menus, footers, forms and other parts named by their tag or class go, as
-do blocks made mostly of links; blocks of an article stay, and so do long
-blocks with many stop words.  The second pass gives each block that is still
-open, mostly short ones, the label of the nearest decided neighbours.
+do blocks made mostly of links, also in an article; other blocks of an article
+stay, and so do long blocks with many stop words.  The second pass gives each
+block that is still open, mostly short ones, the label of the nearest decided
+neighbours.
 
 Classes often describe the layout around an article.  So the name of an element
 that holds an article counts only if the page has a long text in an article
@@ -29,6 +30,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q
 SILENT = frozenset("script style noscript template title textarea select option button svg iframe object canvas".split())
 ASIDE = frozenset("nav footer header aside form menu dialog".split())
 BODY = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class or id that name parts beside the article; "has-sidebar" names no sidebar.
 ASIDE_NAMES = regex.compile(
     r"(?:^|[\s_-])(?<!\b(?:has|no|with|without)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
@@ -62,6 +64,7 @@ class Element(NamedTuple):
     aside: bool = False
     article: bool = False
     named: Named | None = None
+    heading: bool = False
     silent: bool = False
 
 
@@ -111,7 +114,8 @@ class Blocks(HTMLParser):
             while holder and not holder.holds_article:
                 holder.holds_article = True
                 holder = holder.outer
-        self.open.append(Element(tag, aside, around.article or tag in BODY, named, around.silent or tag in SILENT))
+        article, heading = around.article or tag in BODY, around.heading or tag in HEADINGS
+        self.open.append(Element(tag, aside, article, named, heading, around.silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -143,10 +147,11 @@ def _decide(block: Block, names_around: int) -> bool | None:
     place = block.place
     if place.aside or place.named and not (place.named.holds_article and place.named.depth <= names_around):
         return False
+    if block.mostly_links():
+        # Headlines of articles often link to the article itself.
+        return None if place.article and place.heading else False
     if place.article:
         return True
-    if block.mostly_links():
-        return False
     words = WORD.findall(block.text.lower())
     if len(words) < LONG_WORDS:
         return None

@@ -240,6 +240,13 @@ def test_names_of_the_layout_do_not_hide_the_article(page):
     assert main_text.main_text(page.format(LONG)) == LONG
 
 
+def test_links_go_wherever_they_stand():
+    menu = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News of today</a></ul>"
+    for tag in ("main", "article", "div"):
+        page = f"<{tag}>{menu}<h1><a href='/c'>Head</a></h1><p>{LONG}</p><p>So <a href='/d'>it</a> is.</p>{menu}</{tag}>"
+        assert main_text.main_text(page) == ("" if tag == "div" else "Head ") + f"{LONG} So it is."
+
+
 def test_toxicity_learns_words_and_word_beginnings(spark):
     rng = random.Random(5)
     rows, labels = [], []
