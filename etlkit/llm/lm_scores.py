@@ -106,15 +106,18 @@ class Pieces:
 
 
 def _weigh(spelling: Pieces, totals: list[int], new: float):
-    """Probabilities of each word, by class, apart from the document that it stands in."""
+    """Log10-probabilities of each word, by class, apart from the document that it stands in."""
     scale = np.array([[(1 - new) * (OWN * (i == j) / max(n, 1) + (1 - OWN) / max(sum(totals), 1)) for j in range(len(totals))] for i, n in enumerate(totals)])
+    # New words are spelled.  The end mark is counted; without training texts it takes what new words leave.
+    end = -math.inf if sum(totals) else math.log(1 - new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(0).to_pylist()
-            spelled = np.array([0.0 if w == END else new * math.exp(max(-600.0, spelling.spell(w))) for w in words])
+            spelled = np.array([end if w == END else math.log(new) + spelling.spell(w) for w in words])
             counts = np.array(batch.column(2).to_pylist(), float).reshape(len(words), len(totals))
-            p = np.maximum(counts @ scale.T + spelled[:, None], 1e-300)
+            with np.errstate(divide="ignore"):  # A word without a count has its spelling alone.
+                p = np.logaddexp(np.log(counts @ scale.T), spelled[:, None]) / math.log(10)
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(counts.sum(1).astype(np.int64)), pa.array(p.tolist(), pa.list_(pa.float64()))],
                 names=["word", "seen", "trained", "p"],
@@ -128,7 +131,8 @@ def _score(known: list, total: int, types: int):
     number = {r.word.encode(): i for i, r in enumerate(known)}
     trained = np.array([r.trained for r in known], float)
     base = np.log10(trained + 0.1) - math.log10(total + 0.1 * (types + 1))
-    chances = (1 - RECENT) * np.array([r.p for r in known]).T
+    logs = np.array([r.p for r in known]).T + math.log10(1 - RECENT)
+    chances = 10**logs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -147,10 +151,13 @@ def _score(known: list, total: int, types: int):
                         shares.append(share)
                     else:
                         rest.setdefault(word, []).append(share)
-                scores = np.log10(chances[:, ids] + shares).sum(axis=1).tolist()
+                places, part = np.array(ids, int), np.array(shares)
+                again = part > 0
+                # Only where a share of the text is added may a probability be too small for a float: the share outweighs it.
+                scores = logs[:, places[~again]].sum(axis=1) + np.log10(chances[:, places[again]] + part[again]).sum(axis=1)
                 rare = [{"word": w.decode(), "shares": s} for w, s in rest.items()]
-                n_known = int((trained[ids] > 0).sum())
-                out.append({"n_tokens": len(words), "n_known": n_known, "base": float(base[ids].sum()), "scores": scores, "rare": rare})
+                n_known = int((trained[places] > 0).sum())
+                out.append({"n_tokens": len(words), "n_known": n_known, "base": float(base[places].sum()), "scores": scores.tolist(), "rare": rare})
             yield pa.record_batch([batch.column(0), pa.array(out, _SCORED)], names=["key", "scored"])
 
     return run
@@ -172,8 +179,9 @@ _SCORED_SQL = (
 
 def _occurrences(part: int) -> Column:
     """Log10-probability of all occurrences of a word in a document, for one class."""
-    p = (1 - RECENT) * F.col("p")[part]
-    return F.aggregate("rare.shares", F.lit(0.0), lambda total, share: total + F.log10(p + share))
+    log = F.col("p")[part] + math.log10(1 - RECENT)
+    p = F.pow(F.lit(10.0), log)
+    return F.aggregate("rare.shares", F.lit(0.0), lambda total, share: total + F.when(share > 0, F.log10(p + share)).otherwise(log))
 
 
 def score_documents(docs: DataFrame, train: Column, classes: Column | None = None, vocabulary: str | None = None) -> DataFrame:

@@ -192,6 +192,20 @@ def test_language_model_counts_and_beats_them(docs, rows):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
 
 
+def test_every_character_of_a_new_word_counts(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, "some words to learn from") for i in range(1, 5)]
+    rows += [(10 * n, "".join(rng.choices("abcdefghäß漢", k=1000 * n))) for n in (1, 2, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for frequent in (lm_scores.FREQUENT, 1):  # words that travel to every task, then words that are joined
+        monkeypatch.setattr(lm_scores, "FREQUENT", frequent)
+        scores = {r.doc_id: r.score for r in lm_scores.score_documents(docs, F.col("doc_id") < 10).collect()}
+        assert scores[10] < -1000
+        assert 1.9 < scores[20] / scores[10] < 2.1 and 7.6 < scores[80] / scores[10] < 8.4
+    untrained = lm_scores.score_documents(docs, F.lit(False)).collect()
+    assert all(math.isfinite(r.score) for r in untrained)
+
+
 def test_later_runs_of_lines_go(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny\nb"), (3, "a\nz"), (4, None), (5, ""), (6, "p\nq\n\np\nq")]
     found = repeated_lines.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
