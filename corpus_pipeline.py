@@ -44,10 +44,17 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with their size in words and how often each is used."""
-    rated = jobs.quality_weighted(docs.select("doc_id", "source", "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    taken = mixing.mix_sources(rated, F.col("quality_weight")).filter("taken > 0")
-    uses = taken.select(F.col("doc_id").alias("mixed_id"), "size", "taken", (F.col("taken") / F.col("size")).cast("int").alias("uses"))
-    return docs.join(uses, F.col("doc_id") == F.col("mixed_id")).drop("mixed_id")
+    # Ids may be NULL or repeat, so a document is known by its id and text; repeated rows become one, used as often as all.
+    keyed = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
+    rated = jobs.quality_weighted(keyed, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    taken = mixing.mix_sources(rated, F.col("quality_weight"), carry=["text_hash"]).filter("taken > 0")
+    uses = (
+        taken.groupBy(F.col("doc_id").alias("mixed_id"), "text_hash")
+        .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
+        .withColumn("uses", (F.col("taken") / F.col("size")).cast("int"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(uses, same).drop("mixed_id", "text_hash").dropDuplicates(["doc_id", "text"])
 
 
 STAGES = [

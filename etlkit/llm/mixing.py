@@ -56,6 +56,7 @@ def mix_sources(
     shares: Sequence[float] = (5, 2, 1),
     max_epochs: int = 3,
     seed: int = 17,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of every document of docs(doc_id, source, text) the mix takes.
 
@@ -65,7 +66,8 @@ def mix_sources(
     source_size, target (words wanted from the source) and taken (words the mix
     takes, a repeated document counting as often as it is repeated).  A source
     misses its target by at most half of one document.  Keys derive from
-    doc_id and seed alone, so reruns agree.
+    doc_id and seed alone, so reruns agree.  carry names more columns of docs to
+    return, such as one that tells rows with the same doc_id apart.
     """
     shared_root(docs.sparkSession)
     quality = F.coalesce(weight, F.lit(1.0)) if weight is not None else F.lit(1.0)
@@ -76,6 +78,7 @@ def mix_sources(
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.size(F.array_remove(F.split("text", SPACE), "")), F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform) / quality).alias("key"),
+        *carry,
     ).checkpoint()
     sources = _targets(
         sized.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size")),
@@ -91,7 +94,7 @@ def mix_sources(
         .agg(F.sum("size").alias("slice_size"))
         .select("in_source", "in_slice", F.coalesce(F.sum("slice_size").over(along), F.lit(0)).alias("slice_start"))
     )
-    inside = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "slice").orderBy("key", "doc_id", *carry).rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     budget = F.col("target") - epochs * F.col("source_size")
     start = F.col("slice_start") + F.coalesce(F.col("in_slice_start"), F.lit(0))
@@ -106,5 +109,6 @@ def mix_sources(
             "source_size",
             "target",
             (F.col("size") * (epochs + drawn)).cast("long").alias("taken"),
+            *carry,
         )
     )

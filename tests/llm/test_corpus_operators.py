@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from etlkit.llm import (
     decontamination,
     exact_copies,
@@ -179,6 +180,16 @@ def test_mix_meets_targets_and_repeats(docs, rows):
     assert all(abs(taken[s] - target[s]) <= max(sizes.values()) / 2 for s in target)
 
 
+def test_mix_returns_documents_without_an_id_of_their_own(spark, folder):
+    rows = [(None, "a b c"), (None, "d e f g"), (7, "x y"), (7, "z z z"), (8, "q q"), (8, "q q"), (9, "r")]
+    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(9, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    found = corpus_pipeline.mix(spark, docs, folder)
+    assert found.columns == ["doc_id", "text", "source", "size", "taken", "uses"]
+    expected = sorted((str(i), t, rows.count((i, t))) for i, t in set(rows))
+    assert sorted((str(r.doc_id), r.text, r.uses) for r in found.collect()) == expected
+
+
 def test_language_model_counts_and_beats_them(docs, rows):
     words = {i: [*lm_scores.split((t or "").encode()), b"\n"] for i, t, *_ in rows}
     counts = Counter(w for i, ws in words.items() if i % 5 for w in ws)
