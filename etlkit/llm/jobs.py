@@ -1,7 +1,8 @@
 """Jobs that prepare a text corpus.
 
 Each takes a session and a folder that holds the tables documents, pages,
-benchmark and labels as Parquet, and returns one row per document or page.
+benchmark, labels and embeddings as Parquet.  Most return one row per document
+or page.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.llm import (
+    byte_pairs,
     decontamination,
     exact_copies,
+    hard_negatives,
     jaccard_join,
     lm_scores,
     main_text,
     mixing,
     repeated_lines,
     repeated_passages,
+    target_sampling,
     token_counts,
     toxicity,
 )
@@ -117,3 +121,27 @@ def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that occur earlier, alone or in runs."""
     return repeated_lines.remove_repeated(_table(spark, folder, "documents", "doc_id", "text"), lines=1)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score in a draw of those most like the benchmark, and the ranks of the 5 % that are drawn."""
+    docs, target = _table(spark, folder, "documents", "doc_id", "text"), _table(spark, folder, "benchmark", "text")
+    return target_sampling.draw(docs, target, percent=5, least_words=20, seed=42)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-pair tokens, and the digest of the text that they decode to."""
+    encoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents", "doc_id", "text")))
+    return encoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negative_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has a wrong label, as in noisy collections."""
+    vectors = _table(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
