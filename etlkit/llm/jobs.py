@@ -85,7 +85,9 @@ def quality_weighted(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with shares 5, 2, 1 takes from every document."""
     docs = _table(spark, folder, "documents", "doc_id", "source", "text")
-    rated = quality_weighted(docs, _table(spark, folder, "labels", "doc_id", "quality"))
+    # Sizes first: texts need not travel to the labels.
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    rated = quality_weighted(sized, _table(spark, folder, "labels", "doc_id", "quality"))
     return mixing.mix_sources(rated, F.col("quality_weight"))
 
 

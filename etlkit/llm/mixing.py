@@ -50,6 +50,11 @@ def _targets(sources: DataFrame, shares: Sequence[float], max_epochs: int) -> Da
     )
 
 
+def count_words(text: Column) -> Column:
+    """The number of words that ASCII white space parts, 0 for NULL."""
+    return F.coalesce(F.size(F.array_remove(F.split(text, SPACE), "")), F.lit(0)).cast("long")
+
+
 def mix_sources(
     docs: DataFrame,
     weight: Column | None = None,
@@ -58,16 +63,17 @@ def mix_sources(
     seed: int = 17,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """How many words of every document of docs(doc_id, source, text) the mix takes.
+    """How many words of every document of docs(doc_id, source, size) the mix takes.
 
+    size is a document's number of words, as count_words gives it; NULL is 0.
     shares are given to the sources in code point order, NULL last, and repeat;
     weight is a positive quality weight per document (1 where NULL or not
-    given).  Returns doc_id, source, size (words of the text, 0 for NULL),
-    source_size, target (words wanted from the source) and taken (words the mix
-    takes, a repeated document counting as often as it is repeated).  A source
-    misses its target by at most half of one document.  Keys derive from
-    doc_id and seed alone, so reruns agree.  carry names more columns of docs to
-    return, such as one that tells rows with the same doc_id apart.
+    given).  Returns doc_id, source, size, source_size, target (words wanted
+    from the source) and taken (words the mix takes, a repeated document
+    counting as often as it is repeated).  A source misses its target by at most
+    half of one document.  Keys derive from doc_id and seed alone, so reruns
+    agree.  carry names more columns of docs to return, such as one that tells
+    rows with the same doc_id apart.
     """
     shared_root(docs.sparkSession)
     quality = F.coalesce(weight, F.lit(1.0)) if weight is not None else F.lit(1.0)
@@ -76,7 +82,7 @@ def mix_sources(
     sized = docs.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
-        F.coalesce(F.size(F.array_remove(F.split("text", SPACE), "")), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
         (-F.log(uniform) / quality).alias("key"),
         *carry,
     ).checkpoint()

@@ -168,8 +168,9 @@ def test_benchmark_passages_match_a_plain_search(spark, docs, rows, monkeypatch)
 
 
 def test_mix_meets_targets_and_repeats(docs, rows):
-    found = mixing.mix_sources(docs).collect()
-    assert sorted(found) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
+    sized = docs.withColumn("size", mixing.count_words(F.col("text")))
+    found = mixing.mix_sources(sized).collect()
+    assert sorted(found) == sorted(mixing.mix_sources(sized.repartition(5)).collect())
     sizes = {i: len((t or "").split()) for i, t, *_ in rows}
     taken, target = Counter(), {}
     for r in found:
@@ -319,6 +320,6 @@ def test_empty_tables(spark, docs):
     assert exact_copies.find_copies(none).count() == 0
     assert jaccard_join.link_documents(none).count() == 0
     assert repeated_passages.remove_repeated(none).count() == 0
-    assert mixing.mix_sources(none).count() == 0
+    assert mixing.mix_sources(none.withColumn("size", F.lit(0))).count() == 0
     assert lm_scores.score_documents(none, F.lit(True)).count() == 0
     assert repeated_lines.remove_repeated(none).count() == 0
