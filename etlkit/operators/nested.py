@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from etlkit.functions.json import infer_json_schema, is_json_object
-from etlkit.functions.text import normalise_name
+from etlkit.functions.text import is_blank, normalise_name
+from etlkit.operators.components import connected_components
 from etlkit.operators.records import one_per_key
 
 # Declared schema of a contact record.
@@ -55,6 +56,23 @@ def contacts_by_city(contacts: DataFrame) -> DataFrame:
     return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("contact_count"))
 
 
+def link_contacts(contacts: DataFrame) -> DataFrame:
+    """(id, group_id, group_size): contacts grouped by shared phone numbers,
+    directly or through others; group_id is the smallest id of the group.
+
+    Each number links its contacts to the smallest of them, so a number that
+    very many share brings one link per contact and never all pairs."""
+    people = one_per_key(contacts, ["id"]).select("id", "phones")
+    numbers = people.select("id", F.explode("phones").alias("phone")).where(~is_blank(F.col("phone"))).distinct()
+    smallest = numbers.groupBy("phone").agg(F.min("id").alias("first_id"))
+    links = numbers.join(smallest, "phone").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(links)
+    grouped = people.select("id").join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("group_id"))
+    sizes = grouped.groupBy(F.col("group_id").alias("_group")).agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, F.col("group_id") == F.col("_group")).select("id", "group_id", "group_size")
+
+
 def parse_documents(df: DataFrame, body: str, schema: T.StructType | None = None) -> DataFrame:
     """Adds `_doc`: the parsed body under one schema (inferred from all
     well-formed bodies when not given), NULL for NULL, empty and malformed

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from etlkit.functions.dates import lenient_sale_day, strict_iso_date
 from etlkit.functions.numbers import double_or_zero, int_or_zero, strict_int
-from etlkit.functions.text import is_blank
+from etlkit.functions.text import is_blank, normalise_name
 
 
 def reasons(*checks: tuple[str, Column]) -> Column:
@@ -107,6 +107,28 @@ def salary_by_department(employees: DataFrame) -> DataFrame:
     )
 
 
+def shared_by_at_least(rows: DataFrame, keys: Sequence[str], least: int) -> DataFrame:
+    """The rows whose combination of keys at least `least` rows have; NULL is a
+    value like any other.  Combinations are counted map-side and joined back,
+    so a common one is never gathered in one task."""
+    counts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(counts.where(F.col("_n") >= least), same, "left_semi")
+
+
+def anonymous_pay(employees: DataFrame, least: int = 5) -> DataFrame:
+    """(department_id, gender, age_from, salary) without names or ids, of the
+    employees who share department, gender and ten-year age band with at least
+    `least` - 1 others.  Ages and salaries that do not parse are NULL."""
+    staff = one_per_key(employees, ["employee_id"]).select(
+        "department_id",
+        normalise_name(F.col("gender")).alias("gender"),
+        (F.floor(strict_int(F.col("age")) / 10) * 10).cast("bigint").alias("age_from"),
+        strict_int(F.col("salary")).alias("salary"),
+    )
+    return shared_by_at_least(staff, ["department_id", "gender", "age_from"], least)
+
+
 def name_gender(employees: DataFrame) -> DataFrame:
     """Adds name_gender: name and gender joined by one space, NULL parts skipped."""
     return employees.withColumn("name_gender", F.concat_ws(" ", F.col("name"), F.col("gender")))

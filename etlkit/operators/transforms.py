@@ -2,7 +2,8 @@
 
 A transformation is a function from DataFrame to DataFrame, applied with
 DataFrame.transform.  Setting a column that exists replaces it in place;
-otherwise it is added at the end.
+otherwise it is added at the end.  "wordcount" returns a table of its own, the
+word counts of the column `value`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etlkit.operators.wordcount import word_frequency
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 # Labels and constants the named transformations write.
@@ -37,6 +40,7 @@ REGISTRY: dict[str, Transformation] = {
     "default": default_transformation,
     "custom": custom_transformation,
     "customcity": custom_city_transformation,
+    "wordcount": word_frequency,
 }
 
 

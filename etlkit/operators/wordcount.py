@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etlkit.functions.text import lower_space_tokens, word_tokens
@@ -49,6 +49,26 @@ def top_long_words(
     return counts.orderBy(F.desc("count"), F.asc("word")).limit(limit)
 
 
+def distinctive_words(lines: DataFrame, per_file: int = 10, min_length: int = 5) -> DataFrame:
+    """(file_name, word, frequency, file_count, score): for every file the words
+    that are frequent in it and rare elsewhere.
+
+    score is frequency * ln(files / file_count), rounded to six decimals; words
+    of score 0, such as those of every file, are left out, and ties go to the
+    smaller word.  Counts are made per file and word first, so a word brings
+    one row per file to the join, which adaptive execution splits where a word
+    of very many files makes one task too large."""
+    files = lines.select("file_name").distinct().count()
+    words = lines.select("file_name", F.explode(word_tokens(F.col("value"), min_length)).alias("word"))
+    counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("frequency"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_count")).where(F.col("file_count") < files)
+    score = F.round(F.col("frequency") * F.log(F.lit(float(files)) / F.col("file_count")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score).where(F.col("score") > 0)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
+    ranked = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= per_file)
+    return ranked.select("file_name", "word", "frequency", "file_count", "score")
+
+
 # Words are split into this many disjoint hash buckets for the approximate
 # counts, so each bucket's sketch is merged by its own task instead of every
 # task's sketch meeting in one final task.

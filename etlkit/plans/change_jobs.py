@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.operators import changes, records
+from etlkit.operators import changes, history, records
 from etlkit.plans import sql_text as _s
 from etlkit.sinks.tables import save_table
 from etlkit.sinks.workspace import Workspace, open_workspace
@@ -54,6 +54,16 @@ def upsert_corrections_table(spark: SparkSession, data_dir: str, ws: Workspace |
     return spark.table(ws.table("transactions_merged"))
 
 
+def transaction_history(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Every version of every sale with the time span in which it was valid,
+    written to a history table."""
+    ws = ws or open_workspace(spark, "history")
+    versions = history.transaction_history(
+        read_parquet_table(spark, data_dir, "transactions"), read_parquet_table(spark, data_dir, "corrections"))
+    save_table(versions, ws.table("transaction_history"), format="parquet")
+    return spark.table(ws.table("transaction_history"))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
 
 _LATEST = """
@@ -118,3 +128,26 @@ SELECT source_file, sum(n) AS row_count, sum(n - 1) AS duplicate_rows,
 FROM (SELECT *, count(*) AS n FROM transactions GROUP BY ALL) d
 GROUP BY source_file
 """
+
+TRANSACTION_HISTORY_SQL = f"""
+WITH events AS (
+  SELECT transactionid, received_at AS instant, NULL AS change_id, source_file, amount, cityid, description, true AS alive
+  FROM transactions WHERE transactionid IS NOT NULL
+  UNION ALL
+  SELECT transactionid, changed_at, change_id, NULL, amount, cityid, description, lower({_s.strip_edges('op')}) = 'upsert'
+  FROM corrections WHERE lower({_s.strip_edges('op')}) IN ('upsert', 'delete')),
+steps AS (
+  SELECT * FROM events
+  QUALIFY row_number() OVER (PARTITION BY transactionid, instant ORDER BY change_id DESC NULLS LAST, source_file DESC NULLS LAST,
+          amount DESC NULLS LAST, cityid DESC NULLS LAST, description DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, coalesce(lag(alive) OVER w, false) AS was_alive,
+         lag(amount) OVER w IS NOT DISTINCT FROM amount AND lag(cityid) OVER w IS NOT DISTINCT FROM cityid
+           AND lag(description) OVER w IS NOT DISTINCT FROM description AS same
+  FROM steps WINDOW w AS (PARTITION BY transactionid ORDER BY instant)),
+versions AS (
+  SELECT *, lead(instant) OVER (PARTITION BY transactionid ORDER BY instant) AS valid_to
+  FROM compared WHERE alive <> was_alive OR (alive AND NOT same))
+SELECT transactionid, amount, cityid, description, instant AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM versions WHERE alive
+"""

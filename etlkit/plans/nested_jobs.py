@@ -130,3 +130,19 @@ SELECT doc_id, body, reason FROM (
   FROM activity_docs) t
 WHERE reason IS NOT NULL
 """
+
+
+def link_contacts_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts that belong together because they share phone numbers."""
+    return nested.link_contacts(read_parquet_table(spark, data_dir, "contacts"))
+
+
+LINK_CONTACTS_BY_PHONE_SQL = f"""
+WITH RECURSIVE people AS (SELECT DISTINCT id, phones FROM contacts),
+numbers AS (SELECT DISTINCT id, phone FROM (SELECT id, unnest(phones) AS phone FROM people) p
+            WHERE {_s.strip_edges('phone')} <> ''),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM numbers a JOIN numbers b USING (phone)),
+reached AS (SELECT id, id AS other FROM people UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a),
+grouped AS (SELECT id, min(other) AS group_id FROM reached GROUP BY id)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+"""

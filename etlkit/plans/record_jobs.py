@@ -93,6 +93,20 @@ def transform_by_name(spark: SparkSession, data_dir: str,
     return transforms.run_transformations(_employees(spark, data_dir), names)
 
 
+def anonymise_employees(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    """Pay data for sharing, written to a table: only rows that at least five
+    employees have in common but for the salary."""
+    ws = ws or open_workspace(spark, "shared_pay")
+    save_table(records.anonymous_pay(_employees(spark, data_dir)), ws.table("employee_pay"), format="parquet")
+    return spark.table(ws.table("employee_pay"))
+
+
+def transform_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count as a named transformation, over product descriptions."""
+    descriptions = read_parquet_table(spark, data_dir, "transactions").select(F.col("description").alias("value"))
+    return transforms.run_transformations(descriptions, ["WordCount"])
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
 
 _BLANK_ID = f"(id IS NULL OR {_s.strip_edges('id')} = '')"
@@ -150,3 +164,16 @@ TRANSFORM_CITY_SQL = "SELECT *, 'Ahmedabad' AS city FROM employees"
 TRANSFORM_BY_NAME_SQL = (
     "SELECT *, 'CustomTransformation' AS transformation_type, 'Ahmedabad' AS city FROM employees"
 )
+
+ANONYMISE_EMPLOYEES_SQL = f"""
+SELECT * FROM (
+  SELECT department_id, nullif(lower({_s.strip_edges('gender')}), '') AS gender,
+         CAST(floor({_s.strict_int('age')} / 10) * 10 AS BIGINT) AS age_from, {_s.strict_int('salary')} AS salary
+  FROM (SELECT DISTINCT * FROM employees) e) s
+QUALIFY count(*) OVER (PARTITION BY department_id, gender, age_from) >= 5
+"""
+
+TRANSFORM_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS frequency
+FROM ({_s.space_words('(SELECT description AS value FROM transactions) d')}) w GROUP BY word
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from etlkit.operators import sales
+from etlkit.operators import calendar, matching, sales
 from etlkit.plans import sql_text as _s
 from etlkit.sources.files import read_feed_csv, read_parquet_table
 
@@ -70,6 +70,26 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.late_arrivals(_tx(spark, data_dir))
 
 
+def retailer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retailers by the month of their first sale, and how many stay active."""
+    return calendar.retailer_cohorts(_tx(spark, data_dir))
+
+
+def missing_feed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which the feed delivered nothing."""
+    return calendar.missing_hours(_tx(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a city has far more or fewer sales than in the four weeks before."""
+    return calendar.unusual_days(_tx(spark, data_dir))
+
+
+def match_refunds_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every refund the sale that it most likely reverses."""
+    return matching.match_refunds(_tx(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
 
 def summary_sql(keys: str, source: str, with_avg: bool = True) -> str:
@@ -134,3 +154,55 @@ FROM (SELECT *, CAST(date_diff('day', sale_day, CAST(received_at AS DATE)) AS IN
       FROM (SELECT *, {_s.sale_day('transactiondate')} AS sale_day FROM transactions) d) l
 WHERE lag_days > 7
 """
+
+RETAILER_COHORTS_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT nullif(upper({_s.strip_edges('retailerid')}), '') AS retailer,
+         date_trunc('month', {_s.sale_day('transactiondate')}) AS month
+  FROM transactions),
+cohorts AS (
+  SELECT *, min(month) OVER (PARTITION BY retailer) AS cohort FROM pairs
+  WHERE retailer IS NOT NULL AND month IS NOT NULL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_retailers,
+       (SELECT count(DISTINCT retailer) FROM cohorts s WHERE s.cohort = c.cohort) AS cohort_size
+FROM cohorts c GROUP BY cohort, month
+"""
+
+MISSING_FEED_HOURS_SQL = """
+SELECT hour + INTERVAL 1 HOUR AS gap_start, next AS gap_end, date_diff('hour', hour, next) - 1 AS hours_missing
+FROM (SELECT hour, lead(hour) OVER (ORDER BY hour) AS next
+      FROM (SELECT DISTINCT date_trunc('hour', received_at) AS hour FROM transactions) h) n
+WHERE date_diff('hour', hour, next) > 1
+"""
+
+UNUSUAL_SALES_DAYS_SQL = f"""
+WITH counts AS (
+  SELECT cityid, day, count(*) AS n
+  FROM (SELECT cityid, {_s.sale_day('transactiondate')} AS day FROM transactions) t
+  WHERE cityid IS NOT NULL AND day IS NOT NULL GROUP BY cityid, day),
+days AS (
+  SELECT cityid, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM counts), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM counts GROUP BY cityid),
+filled AS (SELECT d.cityid, d.day, coalesce(n, 0) AS n FROM days d LEFT JOIN counts c ON d.cityid = c.cityid AND d.day = c.day),
+judged AS (
+  SELECT *, count(*) OVER w AS before, count(nullif(n, 0)) OVER w AS active, sum(n) OVER w AS s, sum(n * n) OVER w AS q
+  FROM filled
+  WINDOW w AS (PARTITION BY cityid ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT cityid, day AS sale_day, n AS row_count, s / 28 AS usual_count FROM judged
+WHERE before = 28 AND active >= 14 AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)
+"""
+
+MATCH_REFUNDS_TO_SALES_SQL = f"""
+WITH current AS (
+  SELECT transactionid, amount, description, {_s.sale_day('transactiondate')} AS day,
+         nullif(upper({_s.strip_edges('retailerid')}), '') AS retailer
+  FROM transactions WHERE transactionid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY received_at DESC, source_file DESC,
+          transactiondate DESC, retailerid DESC, description DESC, amount DESC, cityid DESC) = 1)
+SELECT r.transactionid, r.day AS refund_day, r.amount, s.transactionid AS sale_id, s.day AS sale_day, s.amount AS sale_amount
+FROM current r LEFT JOIN current s
+     ON s.retailer = r.retailer AND s.description = r.description AND s.day <= r.day AND s.amount >= -r.amount
+WHERE r.amount < 0
+QUALIFY row_number() OVER (PARTITION BY r.transactionid ORDER BY s.day DESC NULLS LAST, s.transactionid DESC NULLS LAST) = 1
+"""

@@ -39,6 +39,11 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.approx_top_words(_lines(spark, data_dir))
 
 
+def distinctive_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return wordcount.distinctive_words(_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the exact jobs.
 
 WORD_FREQUENCY_SQL = f"""
@@ -62,3 +67,16 @@ GROUP BY word
 ORDER BY count DESC, word ASC
 LIMIT 100
 """
+
+DISTINCTIVE_WORDS_BY_FILE_SQL = f"""
+WITH words AS (
+  SELECT file_name, word, count(*) AS frequency
+  FROM (SELECT file_name, unnest(regexp_split_to_array({_s.lower('value')}, '[^A-Za-z0-9_]+')) AS word
+        FROM text_lines WHERE value IS NOT NULL) t
+  WHERE length(word) >= 5 GROUP BY file_name, word),
+scored AS (
+  SELECT *, round(frequency * ln((SELECT count(DISTINCT file_name) FROM text_lines) / file_count), 6) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS file_count FROM words) w)
+SELECT file_name, word, frequency, file_count, score FROM scored WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) <= 10
+"""
