@@ -94,10 +94,26 @@ def _text(value: Column, field: str) -> Column:
     return F.try_variant_get(value, f"$.{field}", "string")
 
 
+def _holds_activities(schema: T.StructType) -> bool:
+    """Whether documents of this schema have text names and activities with text names and types."""
+    fields = {f.name: f.dataType for f in schema.fields}
+    element = getattr(fields.get("activities"), "elementType", None)
+    inner = {f.name: f.dataType for f in element.fields} if isinstance(element, T.StructType) else {}
+    return all(t == T.StringType() for t in (fields.get("name"), inner.get("name"), inner.get("type")))
+
+
 def flatten_activities(docs: DataFrame, body: str = "body", keep: list[str] = ()) -> DataFrame:
     """One row per object element of each document's 'activities' array:
-    (keep..., name, activity_type, activity_name).  Each document is read on
-    its own, so one of an odd shape does not change the others' rows."""
+    (keep..., name, activity_type, activity_name).
+
+    Documents are parsed with one schema inferred from all of them.  Where some
+    have an odd shape, so that no such schema holds the activities, each
+    document is read on its own, and the odd ones do not change others' rows."""
+    schema = infer_json_schema(docs, body)
+    if _holds_activities(schema):
+        rows = parse_documents(docs, body, schema).select(*keep, F.col("_doc.name").alias("name"), F.explode("_doc.activities").alias("_a"))
+        rows = rows.where(F.col("_a").isNotNull())
+        return rows.select(*keep, "name", F.col("_a.type").alias("activity_type"), F.col("_a.name").alias("activity_name"))
     rows = docs.select(
         *keep,
         _text(F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body))), "name").alias("name"),

@@ -125,6 +125,13 @@ def sales_by_country(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     return finish_sales(merge_partial_sales(joined, ["country_code"]), ["country_code"])
 
 
+def with_city_names(transactions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every row with city_name, state_name and country_code of its city, NULL
+    where the city is NULL or unknown."""
+    names = cities.select(F.col("cityid").alias("_cid"), "city_name", "state_name", "country_code")
+    return transactions.join(names, F.col("cityid") == F.col("_cid"), "left").drop("_cid")
+
+
 def top_retailers_per_city(transactions: DataFrame, per_city: int = 3) -> DataFrame:
     """For every city, the `per_city` retailers with the largest totals.
 

@@ -3,7 +3,12 @@ one, so no read pays for schema inference."""
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Declared schema of the transaction feed, in its column order.
 FEED_SCHEMA = (
@@ -49,8 +54,9 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (`value`, never NULL), line terminators removed."""
-    return spark.read.text(path)
+    """One row per line (`value`, never NULL) without its line feed.  A carriage
+    return is part of its line."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_csv_strings(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -70,6 +76,41 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_typed(spark, path, FEED_SCHEMA)
 
 
+def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a CSV delivery by the column names in their first lines.
+
+    Lines are reduced to the first one of each file map-side; the driver gets
+    one header per file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        # A large file is read in several blocks.
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").toLocalIterator():
+        names = tuple(next(csv.reader([row.header.removeprefix("\ufeff").rstrip("\r")])))
+        layouts.setdefault(names, []).append(unquote(row.file))
+    return layouts
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """CSV files whose headers differ, as one table with columns bound by name.
+
+    Files with the same header are read together.  The table has the columns of
+    `schema`, then all others as text, by name; a column that a file lacks is
+    NULL."""
+    declared = spark.createDataFrame([], schema).schema
+    layouts = csv_layouts(spark, path)
+    others = sorted({name for names in layouts for name in names} - set(declared.names))
+    whole = T.StructType([*declared.fields, *(T.StructField(name, T.StringType()) for name in others)])
+    out = spark.createDataFrame([], whole)
+    for names, files in layouts.items():
+        own = T.StructType([whole[name] for name in names])
+        rows = spark.read.options(**{**LOSSLESS_CSV, **options}).schema(own).csv(files)
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out
+
+
 def read_json_multiline(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON files that each hold one top-level array of records (or one
     record), possibly spread over many lines.  Each file is parsed by one

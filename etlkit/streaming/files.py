@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from etlkit.functions.dates import instant_to_ntz, ntz_to_instant
 from etlkit.functions.money import sum_cents
 from etlkit.operators import records, sales, wordcount
-from etlkit.operators.changes import FEED_COLUMNS
+from etlkit.operators.changes import FEED_COLUMNS, apply_changes, last_change_per_id, pick_per_key, split_changes
 from etlkit.sinks.incremental import write_batch_once
+from etlkit.sinks.partitions import replace_partitions
+from etlkit.sinks.tables import default_options, resolve_format, save_table
 from etlkit.sources.files import FEED_SCHEMA, LOSSLESS_CSV
 
 
@@ -39,15 +41,33 @@ def _run(writer, checkpoint: str, name: str | None = None) -> None:
         raise query.exception()
 
 
-def _run_to_table(writer, table: str, checkpoint: str) -> None:
+def _run_to_table(rows: DataFrame, table: str, checkpoint: str, format: str = "parquet",
+                  name: str | None = None) -> None:
+    """Append to a catalog table of a file format, exactly once: the sink keeps
+    a log of the files that count."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        # The catalog keeps the format's options, so that readers of the table use them too.
+        save_table(spark.createDataFrame([], rows.schema), table, format=format)
+    writer = rows.writeStream.outputMode("append").format(resolve_format(format)).options(**default_options(format))
+    if name:
+        writer = writer.queryName(name)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
     query.awaitTermination()
 
 
-def ingest_feed_files(spark: SparkSession, folder: str, table: str, checkpoint: str) -> None:
-    """Append the rows of newly arrived feed CSV files to a catalog table
-    (exactly once, through the file sink's commit log)."""
-    _run_to_table(feed_stream(spark, folder).writeStream.format("parquet"), table, checkpoint)
+def ingest_feed_files(spark: SparkSession, folder: str, table: str, checkpoint: str, format: str = "parquet",
+                      name: str | None = None) -> None:
+    """Append the rows of newly arrived feed CSV files to a catalog table of the
+    given format, under a stream of the given name."""
+    _run_to_table(feed_stream(spark, folder), table, checkpoint, format, name)
+
+
+def enrich_transactions(spark: SparkSession, folder: str, cities: DataFrame, table: str, checkpoint: str,
+                        format: str = "parquet", name: str | None = None) -> None:
+    """As ingest_feed_files, with the names of each row's city, state and
+    country.  Every run joins with the cities as they are then."""
+    _run_to_table(sales.with_city_names(feed_stream(spark, folder), cities), table, checkpoint, format, name)
 
 
 def _complete_to_table(agg: DataFrame, finish: Callable[[DataFrame], DataFrame],
@@ -69,44 +89,30 @@ def sales_by_city(spark: SparkSession, folder: str, table: str, checkpoint: str)
 
 def word_frequency(spark: SparkSession, folder: str, table: str, checkpoint: str) -> None:
     """Single-space word counts over every delivered text line."""
-    lines = spark.readStream.text(folder)
+    lines = spark.readStream.text(folder, lineSep="\n")
     agg = wordcount.word_frequency(lines, sort=False)
     _complete_to_table(agg, lambda b: b.select("word", "frequency"), table, checkpoint)
 
 
 def dedupe_transactions(spark: SparkSession, folder: str, table: str, checkpoint: str) -> None:
     """Append the first delivered row of each transaction id (earliest
-    received_at, then smallest source_file); later arrivals of the id, in
-    this or any later run, are dropped.  The seen ids live in the state store,
-    one entry per distinct id, so the state grows with the number of ids
-    (use the RocksDB state store provider for large streams)."""
-    order = ["received_at", "source_file", "transactiondate", "retailerid", "description",
-             "amount", "cityid"]
-
-    def first_arrival(key, frames, state):
-        import pandas as pd
-
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        parts = [f for f in frames if len(f)]
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, na_position="last", kind="mergesort")
-        state.update((True,))
-        yield rows.head(1)
-
+    received_at, then smallest source_file); later arrivals of the id, in this
+    or any later run, are dropped.
+
+    An aggregate in the state store knows each id's first row, and the first and
+    the last micro-batch that brought the id; where these are the same, the id is
+    new.  State grows with the number of ids (use the RocksDB state store
+    provider for large streams)."""
+    order = ["received_at", "source_file"]
     rows = feed_stream(spark, folder).where(F.col("transactionid").isNotNull())
-    firsts = rows.groupBy("transactionid").applyInPandasWithState(
-        first_arrival,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    _run_to_table(firsts.select(*FEED_COLUMNS).writeStream.format("parquet").outputMode("append"),
-                  table, checkpoint)
+    # In a stream this is the time of the micro-batch, also when it is repeated.
+    rows = rows.withColumn("_batch", F.current_timestamp())
+    row = F.struct(*order, *[c for c in FEED_COLUMNS if c not in order])
+    seen = rows.groupBy("transactionid").agg(
+        F.min(row).alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    firsts = seen.where(F.col("_first") == F.col("_last")).select(*[F.col(f"_row.{c}").alias(c) for c in FEED_COLUMNS])
+    writer = firsts.writeStream.outputMode("update")
+    _run(writer.foreachBatch(lambda batch, batch_id: write_batch_once(batch, table, batch_id)), checkpoint)
 
 
 def clean_signups(spark: SparkSession, folder: str, clean_table: str, quarantine_table: str,
@@ -126,53 +132,49 @@ def clean_signups(spark: SparkSession, folder: str, clean_table: str, quarantine
     _run(rows.writeStream.foreachBatch(split), checkpoint)
 
 
-def hourly_arrivals(spark: SparkSession, folder: str, path: str, checkpoint: str,
+def hourly_arrivals(spark: SparkSession, folder: str, table: str, checkpoint: str,
                     watermark: str = "1 hour") -> None:
     """Rows and exact amount totals per one-hour window of received_at.
 
     Windows are kept in the state store until the watermark passes them, so
-    state stays bounded; every micro-batch merges the windows it changed into
-    a Parquet table partitioned by month, rewriting only the touched months."""
-    from etlkit.session import shared_root
-    from etlkit.sinks.incremental import overwrite_partitions, read_folder_if_present
-
-    shared_root(spark)  # the merge below cuts lineage with checkpoint()
+    state stays bounded.  Every micro-batch appends the windows that it changed
+    as new versions and overwrites none; read_hourly_arrivals gives the latest."""
     rows = feed_stream(spark, folder).withColumn("_event", ntz_to_instant(F.col("received_at")))
     agg = rows.withWatermark("_event", watermark).groupBy(F.window("_event", "1 hour")).agg(
         F.count(F.lit(1)).alias("row_count"), sum_cents(F.col("amount")).alias("_cents")
     )
-    schema = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, row_count BIGINT, "
-              "amount_total DOUBLE, month STRING")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        start = instant_to_ntz(F.col("window.start"))
-        updated = batch.select(
-            start.alias("window_start"),
+    def append(batch: DataFrame, batch_id: int) -> None:
+        versions = batch.select(
+            instant_to_ntz(F.col("window.start")).alias("window_start"),
             instant_to_ntz(F.col("window.end")).alias("window_end"),
-            F.col("row_count"),
+            "row_count",
             F.col("_cents").cast("double").alias("amount_total"),
-            F.date_format(start, "yyyy-MM").alias("month"),
         )
-        old = read_folder_if_present(spark, path, schema)
-        if old is not None:
-            touched = updated.select("month").distinct()
-            kept = old.join(touched, "month", "left_semi").join(
-                updated.select("window_start"), "window_start", "left_anti")
-            updated = kept.unionByName(updated)
-        # Cut the lineage to the table before rewriting its partitions.
-        overwrite_partitions(updated.checkpoint(), path, ["month"])
+        write_batch_once(versions, table, batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _run(agg.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
-def late_sales_by_day(spark: SparkSession, folder: str, table: str, checkpoint: str,
+def read_hourly_arrivals(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of every window of hourly_arrivals."""
+    return pick_per_key(spark.table(table), "window_start", ["batch_id"]).select(
+        "window_start", "window_end", "row_count", "amount_total")
+
+
+def late_sales_by_day(spark: SparkSession, folder: str, table: str, quarantine_table: str, checkpoint: str,
                       lateness: str = "7 days") -> None:
     """Daily totals per city by sale day.  A day closes once the stream has
     seen sale days `lateness` past it; rows for a closed day are discarded,
     and each day's totals are appended once, when it closes.  Rows whose sale
-    day does not parse belong to no day and are left out."""
+    day does not parse belong to no day and are left out.
+
+    A sale day after the day of arrival is a mistake that would close all days
+    before it.  Such rows go to the quarantine table, by a stream of their own."""
     rows = sales.sale_day(feed_stream(spark, folder)).where(F.col("sale_day").isNotNull())
-    rows = rows.withColumn("_sale_ts", ntz_to_instant(F.col("sale_day").cast("timestamp_ntz")))
+    ahead = F.col("sale_day") > F.to_date("received_at")
+    _run_to_table(rows.where(ahead), quarantine_table, f"{checkpoint}/quarantine")
+    rows = rows.where(~ahead).withColumn("_sale_ts", ntz_to_instant(F.col("sale_day").cast("timestamp_ntz")))
     agg = (
         rows.withWatermark("_sale_ts", lateness)
         .groupBy(F.window("_sale_ts", "1 day").alias("w"), "cityid")
@@ -181,7 +183,7 @@ def late_sales_by_day(spark: SparkSession, folder: str, table: str, checkpoint:
     )
     day = F.to_date(instant_to_ntz(F.col("w.start")))
     out = sales.finish_sales(agg.withColumn("sale_day", day), ["sale_day", "cityid"])
-    _run_to_table(out.writeStream.format("parquet").outputMode("append"), table, checkpoint)
+    _run_to_table(out, table, f"{checkpoint}/days")
 
 
 def flatten_activities(spark: SparkSession, folder: str, table: str, quarantine_table: str,
@@ -208,66 +210,45 @@ CHANGE_SCHEMA = (
     "description STRING, changed_at TIMESTAMP_NTZ"
 )
 
-_CURRENT_SCHEMA = FEED_SCHEMA + ", bucket INT"
-
-
 def id_bucket(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
-def start_current_table(base: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write the starting current-state table, partitioned by a hash bucket of
+def start_current_table(base: DataFrame, table: str, buckets: int = 64) -> None:
+    """Save the starting current-state table, partitioned by a hash bucket of
     the transaction id so that a merge rewrites only the buckets it touches."""
-    from etlkit.sinks.incremental import overwrite_partitions
-
-    overwrite_partitions(base.withColumn("bucket", id_bucket("transactionid", buckets)), path, ["bucket"])
+    save_table(base.withColumn("bucket", id_bucket("transactionid", buckets)), table, format="parquet",
+               partition_by=["bucket"])
 
 
-def corrections_upsert(spark: SparkSession, folder: str, path: str, quarantine_table: str,
+def corrections_upsert(spark: SparkSession, folder: str, table: str, quarantine_table: str,
                        checkpoint: str, buckets: int = 64) -> None:
-    """Merge arriving correction files into the current-state table at `path`.
+    """Merge arriving correction files into the current-state table.
 
-    Per micro-batch: valid changes are reduced to the last change per id,
-    only the table buckets holding those ids are read, merged (upsert, delete)
-    and rewritten; changes with a NULL or unknown op go to the quarantine
-    table.  Re-running a batch gives the same table."""
-    from etlkit.operators.changes import apply_changes, last_change_per_id, split_changes
-    from etlkit.session import shared_root
-    from etlkit.sinks.incremental import overwrite_partitions
-
-    shared_root(spark)  # the merge below cuts lineage with checkpoint()
-    changes = csv_stream(spark, folder, CHANGE_SCHEMA)
+    Per micro-batch: valid changes are reduced to the last change per id, only
+    the table buckets holding those ids are read and merged (upsert, delete);
+    changes with a NULL or unknown op go to the quarantine table.  Merged
+    buckets are written beside the old ones before the catalog switches to them,
+    so a stop at any time loses nothing, and running a batch again gives the
+    same table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_changes(batch)
         write_batch_once(bad, quarantine_table, batch_id)
-        last = last_change_per_id(valid).withColumn("bucket", id_bucket("transactionid", buckets))
-        last = last.checkpoint()
+        last = last_change_per_id(valid)
         # At most `buckets` numbers: the partitions this batch rewrites.
-        touched = sorted(r[0] for r in last.select("bucket").distinct().collect())
+        touched = sorted(r[0] for r in valid.select(id_bucket("transactionid", buckets)).distinct().collect())
         if not touched:
             return
-        spark.catalog.refreshByPath(path)
-        current = spark.read.schema(_CURRENT_SCHEMA).parquet(path)
-        # Placeholder rows of earlier merges have no id; leave them behind.
-        affected = current.where(F.col("bucket").isin(touched) & F.col("transactionid").isNotNull())
-        affected = affected.drop("bucket")
-        merged = apply_changes(affected, last.drop("bucket"))
-        merged = merged.withColumn("bucket", id_bucket("transactionid", buckets))
-        # Touched buckets left empty must still be replaced, so each touched
-        # bucket is written even when no row survives in it.
-        placeholders = spark.createDataFrame([(b,) for b in touched], "bucket INT").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != "bucket"],
-            "bucket",
-        )
-        out = merged.unionByName(placeholders).checkpoint()
-        overwrite_partitions(out, path, ["bucket"])
+        affected = spark.table(table).where(F.col("bucket").isin(touched) & F.col("transactionid").isNotNull())
+        merged = apply_changes(affected.drop("bucket"), last).withColumn("bucket", id_bucket("transactionid", buckets))
+        # A row without an id stands for each touched bucket, which may have no other row left.
+        markers = spark.createDataFrame([(b,) for b in touched], "bucket INT")
+        replace_partitions(merged.unionByName(markers, allowMissingColumns=True).hint("rebalance", "bucket"), table, "bucket")
 
-    _run(changes.writeStream.foreachBatch(merge), checkpoint)
+    _run(csv_stream(spark, folder, CHANGE_SCHEMA).writeStream.foreachBatch(merge), checkpoint)
 
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current-state table without its bucket column and placeholder rows."""
-    return spark.read.schema(_CURRENT_SCHEMA).parquet(path).where(
-        F.col("transactionid").isNotNull()
-    ).select(*FEED_COLUMNS)
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current-state table without its bucket column and marker rows."""
+    return spark.table(table).where(F.col("transactionid").isNotNull()).select(*FEED_COLUMNS)

@@ -55,12 +55,42 @@ def test_numeric_ranges_read_every_row_for_any_bounds(spark, remote, lo, width,
 
 
 def test_date_ranges_read_every_row(spark, remote):
-    df = jdbc.read_date_ranges(spark, remote, "SELECT * FROM T", "t", dt.date(2021, 1, 5),
+    df = jdbc.read_date_ranges(spark, remote, "SELECT * FROM T", '"t"', dt.date(2021, 1, 5),
                                dt.date(2021, 1, 9), 4, options=DERBY)
     assert df.rdd.getNumPartitions() == 4
     assert rows_of(df) == sorted(ROWS, key=str)
 
 
+def test_date_ranges_do_not_depend_on_the_time_zone(spark):
+    # Hours around the night in March 2021 in which New York's clocks skipped one.
+    rows = [(i, "x", 0.0, dt.datetime(2021, 3, 14) + dt.timedelta(minutes=20 * i)) for i in range(30)]
+    u, zone = url(), spark.conf.get("spark.sql.session.timeZone")
+    jdbc.write_table(spark.createDataFrame(rows, SCHEMA), u, "T", mode="overwrite", options=DERBY)
+    try:
+        for other in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            for n in (1, 3):
+                df = jdbc.read_date_ranges(spark, u, "SELECT * FROM T", '"t"', dt.date(2021, 3, 14), dt.date(2021, 3, 15), n,
+                                           options=DERBY)
+                assert rows_of(df) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_database_is_copied_without_a_list_of_tables(spark):
+    u, ws = url(), open_workspace(spark, "copy")
+    jdbc.write_table(spark.createDataFrame(ROWS, SCHEMA), u, "NUMBERED", mode="overwrite", options=DERBY)
+    names = [(" x", ""), (None, "é"), (None, "é")]
+    jdbc.write_table(spark.createDataFrame(names, "A STRING, b STRING"), u, "names", mode="overwrite", options=DERBY)
+    jdbc.write_table(spark.createDataFrame([], "k INT"), u, "nothing", mode="overwrite", options=DERBY)
+    for _ in range(2):
+        report = database_jobs.copy_database(spark, u, ws.database, options=DERBY)
+        assert sorted(map(tuple, report.collect())) == [("names", 2, 3, 3), ("nothing", 1, 0, 0), ("numbered", 4, 41, 41)]
+    assert rows_of(spark.table(ws.table("numbered"))) == sorted(ROWS, key=str)
+    assert spark.table(ws.table("names")).columns == ["A", "b"]
+    assert sorted(map(str, map(tuple, spark.table(ws.table("names")).collect()))) == sorted(map(str, names))
+
+
 def test_overwrite_then_append(spark):
     u = url()
     df = spark.createDataFrame(ROWS, SCHEMA)

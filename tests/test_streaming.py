@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from etlkit.operators import sales
@@ -11,11 +12,11 @@ from etlkit.streaming import files as streams
 HEADER = "transactiondate,transactionid,retailerid,description,amount,cityid,received_at,source_file"
 
 
-def deliver(folder, name, lines):
+def deliver(folder, name, lines, header=HEADER):
     os.makedirs(folder, exist_ok=True)
     tmp = os.path.join(folder, f".{name}.tmp")
     with open(tmp, "w", encoding="utf-8") as out:
-        out.write("\n".join([HEADER, *lines]) + "\n")
+        out.write("\n".join([header, *lines]) + "\n")
     os.rename(tmp, os.path.join(folder, name))
 
 
@@ -74,12 +75,12 @@ def test_stream_dedupe_keeps_the_first_arrival(spark):
 
 def test_hourly_windows(spark):
     ws = open_workspace(spark, "s")
-    land, ck, out = ws.path("in"), ws.path("ck"), ws.path("hourly")
+    land, ck, out = ws.path("in"), ws.path("ck"), ws.table("hourly")
     deliver(land, "f1.csv", ROUND1)
     streams.hourly_arrivals(spark, land, out, ck)
     deliver(land, "f2.csv", ROUND2)
     streams.hourly_arrivals(spark, land, out, ck)
-    got = {r.window_start: (r.row_count, r.amount_total) for r in spark.read.parquet(out).collect()}
+    got = {r.window_start: (r.row_count, r.amount_total) for r in streams.read_hourly_arrivals(spark, out).collect()}
     assert got == {dt.datetime(2021, 1, 1, 10): (3, 4.01), dt.datetime(2021, 1, 2, 8): (2, 9.0)}
 
 
@@ -99,18 +100,69 @@ def test_word_counts_over_text_files(spark):
 
 def test_late_sales_are_cut_off_once_their_day_closed(spark):
     ws = open_workspace(spark, "s")
-    land, ck, table = ws.path("in"), ws.path("ck"), ws.table("late")
+    land, ck, table, ahead = ws.path("in"), ws.path("ck"), ws.table("late"), ws.table("ahead")
     first = [row(f"2021-01-{d:02d}", d, 1.0, 7, f"2021-01-{d:02d}T12:00:00.000000", "f1") for d in range(1, 21)]
-    deliver(land, "f1.csv", first)
-    streams.late_sales_by_day(spark, land, table, ck, lateness="7 days")
+    deliver(land, "f1.csv", [*first, row("2099-01-01", 99, 1.0, 7, "2021-01-20T12:00:00.000000", "f1")])
+    streams.late_sales_by_day(spark, land, table, ahead, ck, lateness="7 days")
     second = [row("2021-01-02", 100, 50.0, 7, "2021-01-25T12:00:00.000000", "f2"),
+              row("2021-01-19", 103, 4.0, 7, "2021-01-25T12:00:00.000000", "f2"),
               row("2021-01-30", 101, 2.0, 7, "2021-01-30T12:00:00.000000", "f2"),
               row("n/a", 102, 3.0, 7, "2021-01-30T12:00:00.000000", "f2")]
     deliver(land, "f2.csv", second)
-    streams.late_sales_by_day(spark, land, table, ck, lateness="7 days")
+    streams.late_sales_by_day(spark, land, table, ahead, ck, lateness="7 days")
     got = {r.sale_day: r.total_sales_amount for r in spark.table(table).collect()}
     # The row for 2 January arrived after that day had closed: it is dropped.
     assert got[dt.date(2021, 1, 2)] == 1.0
+    # A sale day in the far future closes no other day.
+    assert got[dt.date(2021, 1, 19)] == 5.0
+    assert [r.transactionid for r in spark.table(ahead).collect()] == [99]
     # Days within the lateness limit of the latest sale day are still open.
     assert dt.date(2021, 1, 30) not in got
-    assert all(v == 1.0 for v in got.values())
+
+
+CITIES = [(10, "Ten", "S", "XA"), (12, "Twelve", "S", "XB")]
+
+
+@pytest.mark.parametrize("format", ["parquet", "json", "csv", "avro"])
+def test_enriched_rows_equal_the_batch_join(spark, format):
+    ws = open_workspace(spark, "s")
+    land, ck, table = ws.path("in"), ws.path("ck"), ws.table("t")
+    cities = spark.createDataFrame(CITIES, "cityid BIGINT, city_name STRING, state_name STRING, country_code STRING")
+    for name, rows in (("f1.csv", ROUND1), ("f2.csv", ROUND2), (None, None)):
+        if name:
+            deliver(land, name, rows)
+        streams.enrich_transactions(spark, land, cities, table, ck, format=format, name=f"enriched_{format}")
+    batch = sales.with_city_names(read_feed_csv(spark, land), cities)
+    assert spark.table(table).columns == batch.columns
+    assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, batch.collect()))
+    assert spark.table(table).where("city_name = 'Ten'").count() == 3
+
+
+CHANGES = "change_id,transactionid,op,amount,cityid,description,changed_at"
+
+
+def change(n, i, op, amount="\\N"):
+    return f'{n},{i},"{op}",{amount},7,"x",2021-02-01T00:00:00.00000{n}'
+
+
+def test_a_stopped_merge_loses_nothing(spark, monkeypatch):
+    ws = open_workspace(spark, "s")
+    land, ck, table, bad = ws.path("in"), ws.path("ck"), ws.table("current"), ws.table("bad")
+    deliver(ws.path("feed"), "f1.csv", [row("2021-01-01", i, float(i), 7, "2021-01-01T10:00:00.000000", "f") for i in range(20)])
+    streams.start_current_table(read_feed_csv(spark, ws.path("feed")), table, buckets=4)
+    changes = [change(1, 3, "delete"), change(2, 4, " Upsert", 40.5), change(3, 77, "upsert", 7.5), change(4, 5, "what")]
+    deliver(land, "c1.csv", changes, CHANGES)
+
+    def amounts():
+        return {r.transactionid: r.amount for r in streams.read_current_table(spark, table).collect()}
+
+    before, replace = amounts(), streams.replace_partitions
+    monkeypatch.setattr(streams, "replace_partitions", lambda *a: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        streams.corrections_upsert(spark, land, table, bad, ck, buckets=4)
+    assert amounts() == before
+    monkeypatch.setattr(streams, "replace_partitions", replace)
+    for _ in range(2):
+        streams.corrections_upsert(spark, land, table, bad, ck, buckets=4)
+        assert amounts() == {i: a for i, a in before.items() if i != 3} | {4: 40.5, 77: 7.5}
+        assert [r.change_id for r in spark.table(bad).collect()] == [4]
