@@ -20,7 +20,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from etlkit.llm.rows import pieces, texts
+from etlkit.llm.target_sampling import reached_by
 from etlkit.session import shared_root
 
 END = "\n"
@@ -88,21 +90,28 @@ class Pieces:
         self.logs = {processor.id_to_piece(i): p for i, p in logs.items() if not processor.is_byte(i)}
         self.longest = max(map(len, self.logs))
 
-    def spell(self, word: str) -> float:
-        """Log-probability of a word, over all ways to cut it into pieces."""
-        text, logs = SPACE + word, self.logs
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            last = text[end - 1]
-            # A character can always be spelled by its bytes.
-            ways = [forward[end - 1] + sum(self.bytes[b] for b in last.encode())]
-            for start in range(max(0, end - self.longest), end):
-                p = logs.get(text[start:end])
-                if p is not None:
-                    ways.append(forward[start] + p)
-            top = max(ways)
-            forward.append(top + math.log(sum(math.exp(w - top) for w in ways)) if len(ways) > 1 else top)
-        return forward[-1]
+    def spell(self, words: Iterable[str]) -> Iterator[float]:
+        """Log-probability of each word, over all ways to cut it into pieces.
+
+        What leads up to a place depends on the characters before it alone, so
+        words that begin like the one before go on from there.
+        """
+        logs, longest = self.logs, self.longest
+        text, forward = "", [0.0]
+        for word in words:
+            before, text = text, SPACE + word
+            del forward[len(commonprefix([before, text])) + 1 :]
+            for end in range(len(forward), len(text) + 1):
+                last = text[end - 1]
+                # A character can always be spelled by its bytes.
+                ways = [forward[end - 1] + sum(self.bytes[b] for b in last.encode())]
+                for start in range(max(0, end - longest), end):
+                    p = logs.get(text[start:end])
+                    if p is not None:
+                        ways.append(forward[start] + p)
+                top = max(ways)
+                forward.append(top + math.log(sum(math.exp(w - top) for w in ways)) if len(ways) > 1 else top)
+            yield forward[-1]
 
 
 def _weigh(spelling: Pieces, totals: list[int], new: float):
@@ -114,7 +123,8 @@ def _weigh(spelling: Pieces, totals: list[int], new: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(0).to_pylist()
-            spelled = np.array([end if w == END else math.log(new) + spelling.spell(w) for w in words])
+            spelled = np.fromiter(spelling.spell(words), float, len(words)) + math.log(new)
+            spelled[[w == END for w in words]] = end
             counts = np.array(batch.column(2).to_pylist(), float).reshape(len(words), len(totals))
             with np.errstate(divide="ignore"):  # A word without a count has its spelling alone.
                 p = np.logaddexp(np.log(counts @ scale.T), spelled[:, None]) / math.log(10)
@@ -126,12 +136,12 @@ def _weigh(spelling: Pieces, totals: list[int], new: float):
     return run
 
 
-def _score(known: list, total: int, types: int):
+def _score(known: list, classes: int, total: int, types: int):
     """Scores of frequent words, and the other words with the share of the text so far that they make up."""
     number = {r.word.encode(): i for i, r in enumerate(known)}
     trained = np.array([r.trained for r in known], float)
     base = np.log10(trained + 0.1) - math.log10(total + 0.1 * (types + 1))
-    logs = np.array([r.p for r in known]).T + math.log10(1 - RECENT)
+    logs = np.array([r.p for r in known], float).reshape(-1, classes).T + math.log10(1 - RECENT)
     chances = 10**logs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +234,14 @@ def score_documents(docs: DataFrame, train: Column, classes: Column | None = Non
     found = spelled.mapInArrow(_count_pieces(model), "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     spelling = Pieces(model, {r.piece: r.n for r in found.collect()})
     new = (once + 1) / (total + 1)  # Good-Turing: words seen once stand for those never seen
-    weighed = counts.mapInArrow(_weigh(spelling, totals, min(new, 0.5)), "word string, seen long, trained long, p array<double>").checkpoint()
-    top = weighed.orderBy(F.desc("seen"), "word").limit(FREQUENT).collect()
+    ordered = counts.sortWithinPartitions("word")  # neighbours share most of their spelling
+    weighed = ordered.mapInArrow(_weigh(spelling, totals, min(new, 0.5)), "word string, seen long, trained long, p array<double>").checkpoint()
+    # Words seen as often as the last of the most frequent ones are joined, too: there may be any number of them.
+    least = reached_by(weighed, F.col("seen"), FREQUENT) if weighed.count() > FREQUENT else 0
+    top = weighed.filter(F.col("seen") > least).collect()
     keyed = docs.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row_id")).alias("key"), text)
     key = keyed.schema["key"].dataType.simpleString()
-    scored = keyed.mapInArrow(_score(top, total, types), f"key {key}, scored {_SCORED_SQL}").checkpoint()
+    scored = keyed.mapInArrow(_score(top, len(parts), total, types), f"key {key}, scored {_SCORED_SQL}").checkpoint()
     rare = scored.select("key.row_id", F.size("scored.rare").alias("many"), F.explode("scored.rare").alias("rare"))
     floor = F.log10(F.lit(total + 0.1 * (types + 1)))
     occurrences = F.size("rare.shares")

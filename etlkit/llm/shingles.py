@@ -19,22 +19,28 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+#: Powers that a process keeps; more are worked out each time.
+KEPT = 1 << 20
+
+
 class Powers:
-    """Powers of an odd base and of its inverse modulo 2^64, as many as asked for so far."""
+    """Powers of an odd base and of its inverse modulo 2^64."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 1 << 16, 2 * len(self.up))
+        up, down = self.up, self.down
+        if len(up) < n:
             both = []
             for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-                steps = np.full(size, base, np.uint64)
+                steps = np.full(max(n, min(KEPT, 2 * len(up), 1 << 16)), base, np.uint64)
                 steps[0] = 1
                 both.append(np.multiply.accumulate(steps))
-            self.up, self.down = both
-        return self.up[:n], self.down[:n]
+            up, down = both
+            if len(up) <= KEPT:
+                self.up, self.down = up, down
+        return up[:n], down[:n]
 
 
 _POWERS = Powers()

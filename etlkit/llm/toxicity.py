@@ -19,7 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain, compress, count
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from etlkit.llm.rows import packed, pieces
+from etlkit.session import shared_root
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
@@ -38,13 +39,12 @@ FEATURES = 20_000
 #: LEAST_ODDS at least.  The limit is the same for any number of documents, so words that clean documents of a
 #: language hold too still count; what they add by chance is part of what clean texts reach.
 PRIOR_DOCS, ERRORS, LEAST_ODDS = 30.0, 2.0, 1.0
-#: Words whose features or weights a task keeps at hand.
-REMEMBERED = 200_000
+#: Words whose features or weights a task keeps at hand, and features that it counts before it passes them on.
+REMEMBERED, COUNTED = 100_000, 200_000
 #: What a word without weight takes from a segment.
 DROP = 0.05
 
 
-@lru_cache(maxsize=REMEMBERED)
 def features(word: str) -> tuple[str, ...]:
     """The word itself and its beginnings, which end in *."""
     return (word, *(word[:n] + "*" for n in STEMS if len(word) >= n))
@@ -121,8 +121,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.curve[0] + self.curve[1] * surprise, -30, 30)))
 
 
+class WordFeatures(dict):
+    """Features of words, worked out when first asked for."""
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        self[word] = features(word)
+        return self[word]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = {0: Counter(), 1: Counter()}
+    seen, known = {0: Counter(), 1: Counter()}, WordFeatures()
 
     def rows() -> pa.RecordBatch:
         names = sorted(seen[0].keys() | seen[1].keys())
@@ -131,13 +139,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["feature", "toxic", "clean"],
         )
 
-    for batch in batches:
+    for batch in pieces(batches, limit=1 << 20):
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            seen[toxic].update(set(chain.from_iterable(map(features, set(WORD.findall((text or "").lower()))))))
+            words = set(WORD.findall((text or "").lower()))
+            seen[toxic].update(set(chain.from_iterable(map(known.__getitem__, words))))
             seen[toxic][""] += 1  # documents
-        if len(seen[0]) + len(seen[1]) > 500_000:
+        if len(seen[0]) + len(seen[1]) > COUNTED:
             yield rows()
             seen = {0: Counter(), 1: Counter()}
+        if len(known) > REMEMBERED:
+            known.clear()
     yield rows()
 
 
@@ -153,6 +164,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     id; of equal texts one is used.  Other labels are ignored.  Without both
     kinds of documents the model scores everything alike, below one half.
     """
+    shared_root(docs.sparkSession)
     sample = (
         labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
         .groupBy(F.col("doc_id").alias("labelled_id"))
@@ -171,6 +183,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known.mapInArrow(_count, "feature string, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .checkpoint()  # read twice below
     )
     totals = counts.filter("feature = ''").first()
     if totals is None or not totals.toxic or not totals.clean:
@@ -193,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def _calibrate(model: ToxicityModel, known: DataFrame) -> ToxicityModel:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             n_words, found = _measure(model, batch)
             sums = pa.array([sum(s[0] for s in f) for f in found], pa.float64())
             yield pa.record_batch([batch.column(0), pa.array(n_words, pa.int64()), sums], names=["toxic", "n", "total"])
