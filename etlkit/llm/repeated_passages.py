@@ -13,7 +13,8 @@ string but the first of the run has a previous occurrence (its longest previous
 factor is long enough), and the first has a later one.
 
 Anchors with very many different stretches are cut up: their strings are
-counted by hash across the cluster instead of in one task.
+counted by hash across the cluster instead of in one task.  Before that, short
+runs of strings go whose common bytes occur only once.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from etlkit.session import shared_root
 
 #: The most different stretches of one anchor that a task puts in suffix order.
 GROUP = 1000
+#: Strings that are dropped together if nothing that they have in common occurs twice.
+STEP = 16
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -152,16 +155,32 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hash_strings(length: int):
-    """The hash, document and start of every string of a stretch."""
+    """The strings of stretches by hash, in runs of up to STEP, with what all strings of a run have in common.
+
+    Equal strings lie equally far from their anchor.  So runs are cut by that
+    distance, and equal strings stand in runs with equal cores.
+    """
+    step, gram = max(1, min(STEP, length // 2)), max(1, length // 4)
+
+    def runs(anchor: int, row: int, start: int, part: bytes) -> pa.RecordBatch:
+        sums, down = running_hash(part)
+        n = len(part) - length + 1
+        strings = mix((sums[length : length + n] - sums[:n]) * down[:n]).astype(np.int64)
+        grams = mix((sums[gram:] - sums[:-gram]) * down[: len(part) - gram + 1]).astype(np.int64)
+        at = int(np.argmax(grams == anchor))
+        run = (at - np.arange(n)) // step
+        first = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+        core = at - step * run[first]
+        common = mix((sums[core - step + 1 + length] - sums[core]) * down[core] + run[first].astype(np.uint64))
+        parted = pa.ListArray.from_arrays(pa.array(np.append(first, n), pa.int32()), pa.array(strings))
+        columns = [pa.array(common.astype(np.int64)), pa.array(np.full(len(first), row)), pa.array(start + first), parted]
+        return pa.record_batch(columns, names=["core", "row_id", "start", "strings"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, start, part in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                sums, down = running_hash(part)
-                n = len(part) - length + 1
-                hashes = mix((sums[length : length + n] - sums[:n]) * down[:n])
-                columns = [pa.array(hashes.astype(np.int64)), pa.array(np.full(n, row)), pa.array(start + np.arange(n))]
-                yield pa.record_batch(columns, names=["string", "row_id", "a"])
+            found = [runs(*row) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            if found:
+                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     return run
 
@@ -214,8 +233,14 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
         .sortWithinPartitions("anchor")
         .mapInArrow(_compare(length), "row_id long, a long, b long")
     )
-    strings = parts.filter(F.col("kinds") > GROUP).select("anchor", "row_id", "start", "part").mapInArrow(
-        _hash_strings(length), "string long, row_id long, a long"
+    runs = parts.filter(F.col("kinds") > GROUP).select("anchor", "row_id", "start", "part").mapInArrow(
+        _hash_strings(length), "core long, row_id long, start long, strings array<long>"
+    )
+    near = runs.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+    strings = (
+        runs.join(near, "core")
+        .select("row_id", "start", F.posexplode("strings").alias("place", "string"))
+        .select("row_id", (F.col("start") + F.col("place")).alias("a"), "string")
     )
     common = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
     rest = strings.join(common, "string").select("row_id", "a", (F.col("a") + length).alias("b"))
