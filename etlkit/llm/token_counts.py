@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from etlkit.llm.rows import pieces
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the tokenizer's pattern takes as one piece, where that is too long for its pattern matcher.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{100000,}(?=[^\S\x1c-\x1f]|\Z))")
 
 
 def attribute(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,14 +54,22 @@ def count_by_line(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding, whole = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for name, pattern in (("ranks", PATTERN), ("spaces", r"\s+"))
+        )
+
+        def encode(text: str) -> list[int]:
+            parts = LONG_SPACE.split(text)  # every second one is white space
+            return [t for i, part in enumerate(parts) for t in (whole if i % 2 else encoding).encode_ordinary(part)]
+
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             sizes[rank] = len(token)
         for batch in pieces(batches):
             totals, lines = [], []
             for text in batch.column(1).to_pylist():
-                lengths = sizes[encoding.encode_ordinary(text or "")]
+                lengths = sizes[encode(text or "")]
                 ends = np.cumsum([len(line.encode()) + 1 for line in (text or "").split("\n")])
                 ends[-1] -= 1
                 if len(ends) > 1 and ends[-1] == ends[-2] or not text:
