@@ -30,6 +30,11 @@ INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q
 SILENT = frozenset("script style noscript template title textarea select option button svg iframe object canvas".split())
 ASIDE = frozenset("nav footer header aside form menu dialog".split())
 BODY = frozenset("article main".split())
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class or id that name parts beside the article; "has-sidebar" names no sidebar.
 ASIDE_NAMES = regex.compile(
@@ -93,15 +98,25 @@ class Blocks(HTMLParser):
             self.found.append(Block(text, self.linked, self.open[-1] if self.open else Element("")))
         self.parts, self.linked = [], 0
 
+    def end_paragraph(self) -> None:
+        """Close a paragraph that is open around nothing but inline elements."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].tag == "p":
+                self.end_block()
+                del self.open[i:]
+            elif self.open[i].tag in INLINE:
+                continue
+            return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
+        if tag in ENDS_PARAGRAPH:
+            self.end_paragraph()
         if tag in VOID:
             return
         if tag not in INLINE:
             self.end_block()
-            if tag == "p" and any(o.tag == "p" for o in self.open):
-                self.handle_endtag("p")
         around = self.open[-1] if self.open else Element("")
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)

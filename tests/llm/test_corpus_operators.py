@@ -238,6 +238,16 @@ def test_tokens_of_lines_add_up(docs, rows):
     assert token_counts.attribute(np.array([3, 4, 2]), np.array([5, 8, 9])).tolist() == [2, 1, 0]
 
 
+def test_tokens_of_very_long_white_space(spark):
+    gap = "\n" + " " * 1_000_000
+    rows = [(1, "a" + gap + "b"), (2, gap), (3, "a"), (4, " b")]
+    found = {r.doc_id: r.line_tokens for r in token_counts.count_by_line(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2]) >= 1_000_000 / 128 and found[3] == found[4] == [1]
+    # The last space belongs to the word after it.
+    shorter = token_counts.count_by_line(spark.createDataFrame([(1, gap[:-1])], "doc_id long, text string")).first()
+    assert sum(found[1]) == 1 + shorter.n_tokens + 1
+
+
 def test_main_text_leaves_everything_beside_the_article():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
@@ -248,6 +258,13 @@ def test_main_text_leaves_everything_beside_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("beside", ["div class='comments'", "nav", "aside", "div class='ad'"])
+def test_unclosed_paragraphs_do_not_end_what_lies_in_them(beside):
+    tag = beside.split()[0]
+    page = f"<article><p>one<{beside}><p>me too<ul><li><p>and me</ul><p>me again</p></{tag}><p>two<b> three<p>four</article>"
+    assert main_text.main_text(page) == "one two three four"
+
+
 LONG = "This is the text of the article and it has more than enough words to be a long one."
 
 
