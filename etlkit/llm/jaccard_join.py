@@ -16,10 +16,14 @@ Sets without a shingle in a segment would all agree there.  So a band has some
 spare segments: close sets then agree in more segments than the usual set has
 empty ones, and only sets with more empty ones than that index them.
 
-Sets that agree in a segment form candidate clusters.  All sets of a cluster are
-compared exactly, by counting common shingles with matrix products.  Clusters of
-any size are cut into blocks of bounded size, and a task compares two blocks.
-Only a spanning forest of the links leaves a task, never all pairs.
+Strangers may agree in a segment too, for instance by a common phrase.  So sets
+that share an index entry are first compared by sketches, a bit for every shingle
+or so, each the parity of the shingles that fall on it.  Sketches differ in no
+more bits than the sets differ in shingles, so no close sets are lost.  What
+passes forms clusters, whose sets are compared exactly, by counting common
+shingles with matrix products.  Clusters of any size are cut into blocks of
+bounded size, and a task compares two blocks.  Only a spanning forest of the links
+leaves a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -43,6 +47,10 @@ EMPTY_COST = 2000.0
 #: Shingles in a block of a cluster, where each set counts as SET_COST more: counts are kept for every two sets.
 BLOCK_SHINGLES, SET_COST = 500_000, 50
 COLUMNS = 2048
+#: Bits of the longest sketch; it tells strangers apart up to about twice as many shingles.
+SKETCH_BITS = 1 << 14
+#: Sets with a common index entry that a task compares by sketches; more of them go into one cluster unseen.
+GROUP = 4096
 
 
 @lru_cache(maxsize=64)
@@ -106,64 +114,134 @@ def set_name(shingles: np.ndarray) -> int:
     return int((mix(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))).astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parities of the shingles on each of a power of two of bits, about as many as there are shingles."""
+    bits = min(SKETCH_BITS, max(64, 1 << (len(shingles) - 1).bit_length()))
+    fallen = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((fallen & 1).astype(np.uint8)).tobytes()
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, all as long as the shortest: halves add up to the shorter sketch."""
+    length = min(map(len, sketches))
+    rows = [np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, length // 8), axis=0) for s in sketches]
+    return np.stack(rows)
+
+
 def _describe(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = [shingle_set(t, words) for t in texts(batch)]
             names = pa.array([set_name(s) if len(s) else None for s in sets], pa.int64())
+            sketches = pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())
             yield pa.record_batch(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), names],
-                names=["doc_id", "n_shingles", "set_id"],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), names, sketches],
+                names=["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
     return run
 
 
 def _index(words: int, percent: int):
-    """Index entries of a share of the documents.
-
-    Sets that share an entry within the share are chained here, by an entry of
-    their own for each pair of neighbours, and only one of them carries the
-    common entry on: an entry of very many sets stays small.
-    """
+    """Index entries of a share of the documents, once for equal sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            entry, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            entries = {}
             for text in texts(batch):
                 shingles = shingle_set(text, words)
-                if len(shingles):
-                    entry.append(index_entries(shingles, percent))
-                    owner.append(np.full(len(entry[-1]), set_name(shingles), np.int64))
-            entry, owner = np.concatenate(entry), np.concatenate(owner)
-            order = np.lexsort((owner, entry))
-            entry, owner = entry[order], owner[order]
-            same = np.flatnonzero((entry[1:] == entry[:-1]))
-            pairs = np.unique(np.stack([owner[same], owner[same + 1]], 1), axis=0)
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            link = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
-            first = np.ones(len(entry), bool)
-            first[same + 1] = False
-            yield pa.record_batch(
-                [
-                    pa.array(np.concatenate([entry[first], link, link]).astype(np.int64)),
-                    pa.array(np.concatenate([owner[first], pairs[:, 0], pairs[:, 1]])),
-                ],
-                names=["entry", "set_id"],
-            )
+                if len(shingles) and (name := set_name(shingles)) not in entries:
+                    entries[name] = index_entries(shingles, percent)
+            owner = np.repeat(np.array(list(entries), np.int64), [len(e) for e in entries.values()])
+            entry = np.concatenate([np.zeros(0, np.uint64), *entries.values()])
+            yield pa.record_batch([pa.array(entry.astype(np.int64)), pa.array(owner)], names=["entry", "set_id"])
 
     return run
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours that share an entry, from rows sorted by entry and set."""
-    last = np.zeros((0, 2), np.int64)
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of sets that share an entry, from rows sorted by entry and set.
+
+    A group is named by its sets, so one that shares many entries can be told.
+    Where over GROUP sets share an entry, neighbours are groups, marked as unseen.
+    """
+
+    def groups(rows: np.ndarray, unseen: bool) -> pa.RecordBatch:
+        if unseen:
+            rows = np.stack([np.repeat(np.arange(len(rows) - 1), 2), np.repeat(rows[:, 1], 2)[1:-1]], 1)
+        start = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1))
+        size = np.diff(start, append=len(rows))
+        owner = rows[:, 1]
+        name = mix(np.add.reduceat(mix(owner.astype(np.uint64)), start) + size.astype(np.uint64)) if len(rows) else start
+        found = np.stack([np.repeat(name, size).astype(np.int64), owner], 1)[np.repeat(size, size) > 1]
+        found = np.unique(found, axis=0)
+        return pa.record_batch(
+            [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.full(len(found), unseen))],
+            names=["group", "set_id", "unseen"],
+        )
+
+    open_rows, large = np.zeros((0, 2), np.int64), None
     for batch in batches:
-        rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns], 1)])
-        last = rows[-1:]
-        near = (rows[1:, 0] == rows[:-1, 0]) & (rows[1:, 1] != rows[:-1, 1])
-        pairs = np.unique(np.stack([rows[:-1, 1][near], rows[1:, 1][near]], 1), axis=0)
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        rows = np.concatenate([open_rows, np.stack([c.to_numpy() for c in batch.columns], 1)])
+        rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[: len(rows)]]
+        if not len(rows):
+            continue
+        if large is not None:
+            end = np.searchsorted(rows[:, 0], large, "right")
+            yield groups(rows[:end], True)
+            if end == len(rows):
+                open_rows = rows[-1:]
+                continue
+            rows, large = rows[end:], None
+        last = np.searchsorted(rows[:, 0], rows[-1, 0])
+        yield groups(rows[:last], False)
+        open_rows = rows[last:]
+        if len(open_rows) > GROUP:
+            yield groups(open_rows, True)
+            open_rows, large = open_rows[-1:], open_rows[-1, 0]
+    yield groups(open_rows, large is not None)
+
+
+def near_by_sketch(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets whose sketches allow them to be close enough."""
+    bits, todo, links = _folded(sketches), np.arange(len(sizes)), []
+    while len(todo):
+        reached, todo = [int(todo[0])], todo[1:]
+        while reached and len(todo):
+            at = reached.pop()
+            apart = np.bitwise_count(bits[todo] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[todo] + sizes[at])
+            new, todo = todo[near].tolist(), todo[~near]
+            links += [(at, x) for x in new]
+            reached += new
+    return links
+
+
+def _candidates(percent: int):
+    """Links within groups that sketches allow, from rows (group, unseen, set, size, sketch) sorted by group."""
+
+    def links(rows: list[tuple]) -> list[tuple[int, int]]:
+        names = [r[2] for r in rows]
+        if rows[0][1]:
+            return [(names[0], x) for x in names[1:]]
+        near = near_by_sketch(np.array([r[3] for r in rows], np.int64), [r[4] for r in rows], percent)
+        return [(names[a], names[b]) for a, b in near]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = []
+        for batch in batches:
+            found = []
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if group and row[:2] != group[0][:2]:
+                    found += links(group)
+                    group = []
+                group.append(row)
+            ends = np.unique(np.array(found, np.int64).reshape(-1, 2), axis=0)
+            yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+        ends = np.array(links(group) if group else [], np.int64).reshape(-1, 2)
+        yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    return run
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -244,18 +322,28 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     shared_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = docs.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long").checkpoint()
-    candidates = (
+    kinds = "doc_id long, n_shingles long, set_id long, sketch binary"
+    described = docs.mapInArrow(_describe(words), kinds).checkpoint()
+    # One document stands for all that have the same set.
+    sets = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+    )
+    sketches = described.filter("set_id IS NOT NULL").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    sharing = (
         docs.mapInArrow(_index(words, percent), "entry long, set_id long")
         .repartition("entry")
         .sortWithinPartitions("entry", "set_id")
-        .mapInArrow(_chain, "a long, b long")
+        .mapInArrow(_sharing, "group long, set_id long, unseen boolean")
+        .distinct()
     )
-    clusters = connected_components(candidates)
-    # One document stands for all that have the same set.
-    sets = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")
+    candidates = (
+        sharing.join(sketches, "set_id")
+        .select("group", "unseen", "set_id", "n_shingles", "sketch")
+        .repartition("group")
+        .sortWithinPartitions("group", "unseen")
+        .mapInArrow(_candidates(percent), "a long, b long")
     )
+    clusters = connected_components(candidates)
     members = clusters.withColumnRenamed("node", "set_id").join(sets, "set_id")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks")

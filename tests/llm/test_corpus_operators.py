@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,38 @@ def test_close_sets_share_an_index_entry(percent):
         cut = int(rng.integers(0, len(own) + 1))
         a, b = (np.unique(np.concatenate([common, o])) for o in (own[:cut], own[cut:]))
         assert np.intersect1d(jaccard_join.index_entries(a, percent), jaccard_join.index_entries(b, percent)).size
+        sizes, sketches = np.array([len(a), len(b)]), [jaccard_join.sketch(a), jaccard_join.sketch(b)]
+        assert jaccard_join.near_by_sketch(sizes, sketches, percent) == [(0, 1)]
+
+
+def test_sketches_tell_strangers_apart():
+    rng = np.random.default_rng(5)
+    phrase = rng.integers(0, 1 << 64, 60, np.uint64)
+    sets = [np.unique(np.concatenate([phrase, rng.integers(0, 1 << 64, n, np.uint64)])) for n in (300, 350, 400, 420)]
+    sizes = np.array([len(s) for s in sets])
+    assert jaccard_join.near_by_sketch(sizes, [jaccard_join.sketch(s) for s in sets], 80) == []
+
+
+@pytest.mark.parametrize("limit", [2, 5, 100])
+def test_sets_that_share_an_entry_are_grouped_however_many(monkeypatch, limit):
+    monkeypatch.setattr(jaccard_join, "GROUP", limit)
+    rng = random.Random(limit)
+    rows = sorted((entry, rng.randrange(40)) for entry in range(-5, 15) for _ in range(rng.choice([1, 2, 3, 30])))
+    batches, at = [], 0
+    while at < len(rows):
+        cut = rows[at : at + rng.randrange(1, 9)]
+        at += len(cut)
+        batches.append(pa.record_batch([pa.array([r[i] for r in cut], pa.int64()) for i in (0, 1)], names=["entry", "set_id"]))
+    groups = defaultdict(set)
+    for batch in jaccard_join._sharing(iter(batches)):
+        for group, name, unseen in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            groups[group, unseen].add(name)
+    seen = {frozenset(g) for (_, unseen), g in groups.items() if not unseen}
+    chained = {frozenset(g) for (_, unseen), g in groups.items() if unseen}
+    for entry in range(-5, 15):
+        sets = sorted({s for e, s in rows if e == entry})
+        pairs = {frozenset(p) for p in zip(sets, sets[1:], strict=False)}
+        assert len(sets) < 2 or frozenset(sets) in seen or (len(sets) > limit and pairs <= chained)
 
 
 def test_repeated_passages_match_all_strings(docs, rows):
