@@ -73,6 +73,18 @@ def test_stream_dedupe_keeps_the_first_arrival(spark):
     assert got == {1: dt.datetime(2021, 1, 1, 10, 0, 0, 1), 2: dt.datetime(2021, 1, 1, 10, 30)}
 
 
+def test_first_arrivals_are_remembered_on_disk(spark):
+    ws = open_workspace(spark, "s")
+    land, ck, table = ws.path("in"), ws.path("ck"), ws.table("t")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    deliver(land, "f1.csv", ROUND1)
+    streams.dedupe_transactions(spark, land, table, ck)
+    with open(os.path.join(ck, "offsets", "0")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(key) == before
+
+
 def test_hourly_windows(spark):
     ws = open_workspace(spark, "s")
     land, ck, out = ws.path("in"), ws.path("ck"), ws.table("hourly")
