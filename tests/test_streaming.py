@@ -96,6 +96,18 @@ def test_hourly_windows(spark):
     assert got == {dt.datetime(2021, 1, 1, 10): (3, 4.01), dt.datetime(2021, 1, 2, 8): (2, 9.0)}
 
 
+def test_many_files_are_taken_in_several_batches_oldest_first(spark, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    ws = open_workspace(spark, "s")
+    land, ck = ws.path("in"), ws.path("ck")
+    deliver(land, "a.csv", ROUND2)
+    deliver(land, "b.csv", ROUND1)
+    os.utime(os.path.join(land, "b.csv"), (1e9, 1e9))
+    streams.dedupe_transactions(spark, land, ws.table("t"), ck)
+    assert {r.transactionid: (r.amount, r.batch_id) for r in spark.table(ws.table("t")).collect()} == {1: (1.0, 0), 2: (2.005, 0)}
+    assert len([f for f in os.listdir(os.path.join(ck, "offsets")) if f.isdigit()]) == 2
+
+
 def test_word_counts_over_text_files(spark):
     ws = open_workspace(spark, "s")
     land, ck, table = ws.path("in"), ws.path("ck"), ws.table("w")
