@@ -35,7 +35,7 @@ def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Seque
             cur = conn.cursor()
             batch = []
             for row in rows:
-                values = tuple(row[c] for c in cols)
+                values = tuple(row)
                 batch.append(adapt(values) if adapt else values)
                 if len(batch) == batch_size:
                     cur.executemany(sql, batch)
