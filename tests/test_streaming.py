@@ -190,3 +190,25 @@ def test_a_stopped_merge_loses_nothing(spark, monkeypatch):
         streams.corrections_upsert(spark, land, table, bad, ck, buckets=4)
         assert amounts() == {i: a for i, a in before.items() if i != 3} | {4: 40.5, 77: 7.5}
         assert [r.change_id for r in spark.table(bad).collect()] == [4]
+
+
+def test_a_merge_shuffles_the_table_once(spark, monkeypatch):
+    ws = open_workspace(spark, "s")
+    land, table = ws.path("in"), ws.table("current")
+    deliver(ws.path("feed"), "f1.csv", [row("2021-01-01", i, float(i), 7, "2021-01-01T10:00:00.000000", "f") for i in range(20)])
+    streams.start_current_table(read_feed_csv(spark, ws.path("feed")), table, buckets=4)
+    deliver(land, "c1.csv", [change(i, i, "upsert", 0.5) for i in range(9)], CHANGES)
+    plans, replace = [], streams.replace_partitions
+
+    def noted(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(rows, *rest)
+
+    monkeypatch.setattr(streams, "replace_partitions", noted)
+    streams.corrections_upsert(spark, land, table, ws.table("bad"), ws.path("ck"), buckets=4)
+    above, below = plans[0].split("FullOuter", 1)
+    assert "Exchange" not in above
+    # Beside the table, only the changes are shuffled: to find each id's last one, and to meet the table.
+    assert below.count("Exchange ") == 3
+    files = spark.table(table).select("bucket", F.input_file_name().alias("file")).distinct()
+    assert sorted(r.bucket for r in files.collect()) == [0, 1, 2, 3]
