@@ -14,12 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 Connect = Callable[[], object]
 Adapt = Callable[[tuple], tuple]
 
 BATCH_SIZE = 5_000
 
+# Types whose values are the same Python objects from Arrow as in a Row.
+_SAME_IN_ARROW = (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
+
 
 def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Sequence[str],
                        batch_size: int, adapt: Adapt | None, max_connections: int | None) -> None:
@@ -50,7 +54,24 @@ def _batched_statement(df: DataFrame, connect: Connect, sql: str, columns: Seque
         finally:
             conn.close()
 
-    df.select(*cols).foreachPartition(run)
+    def run_arrow(batches):
+        import pyarrow as pa
+
+        def values(column):
+            # Much faster than to_pylist, which makes each value by itself.
+            if pa.types.is_string(column.type) or (column.null_count == 0 and pa.types.is_primitive(column.type)
+                                                   and not pa.types.is_temporal(column.type)):
+                return column.to_numpy(zero_copy_only=False).tolist()
+            return column.to_pylist()
+
+        run(row for batch in batches for row in zip(*map(values, batch.columns)))
+        return iter(())
+
+    rows = df.select(*cols)
+    if all(isinstance(field.dataType, _SAME_IN_ARROW) for field in rows.schema.fields):
+        rows.mapInArrow(run_arrow, "nothing INT").write.format("noop").mode("overwrite").save()
+    else:
+        rows.foreachPartition(run)
 
 
 def insert_partitions(df: DataFrame, connect: Connect, table: str, batch_size: int = BATCH_SIZE,

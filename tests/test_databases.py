@@ -144,6 +144,22 @@ def test_insert_partitions_by_column_name(spark, folder, batch):
     assert sorted(got, key=str) == sorted([as_text(r) for r in ROWS] + [(-1, "already there", None, None)], key=str)
 
 
+PLAIN = ["k", "IF(k % 2 = 0, 'é', NULL) AS s", "IF(k % 2 = 0, NULL, CAST(k AS INT)) AS n", "k / 4 AS d", "IF(k = 1, NULL, k / 4) AS e",
+         "CAST(k AS DECIMAL(9, 2)) AS m", "k = 1 AS b", "DATE'2024-02-29' AS day", "TIMESTAMP_NTZ'2024-03-31 02:30:00.00012' AS t"]
+
+
+@pytest.mark.parametrize("others", [[], ["TIMESTAMP'2024-03-31 12:30:00' AS at", "CAST('x' AS BINARY) AS bytes"]])
+def test_inserted_values_are_those_of_a_row(spark, folder, monkeypatch, others):
+    df = spark.range(1, 8).toDF("k").selectExpr(*PLAIN, *others)
+    path, connect = sqlite_table(folder, ", ".join(f"{c} TEXT" for c in df.columns))
+    if not others:
+        # Rows of plain types come to Python in batches, not one by one.
+        monkeypatch.delattr(type(df), "foreachPartition")
+    dbapi.insert_partitions(df, connect, "T", batch_size=3, adapt=lambda values: tuple(map(repr, values)))
+    with sqlite3.connect(path) as conn:
+        assert sorted(conn.execute("SELECT * FROM T")) == sorted(tuple(map(repr, row)) for row in df.collect())
+
+
 def test_failed_partition_rolls_back_its_open_batch(spark, folder):
     path, connect = sqlite_table(folder, "k INTEGER NOT NULL, s TEXT, t TEXT, d REAL")
     # Row 8 has a NULL key, which the table refuses: the batch holding it fails.
